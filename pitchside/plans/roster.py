@@ -610,3 +610,8 @@ def all_group_stats_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
         mean("wage_total", "wage_count").alias("avg_wage_eur"),
         mean("age_total", "age_count").alias("avg_age"),
         F.col("row_count").alias("count_players"))
+
+
+def union_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All group statistics stacked without their category; equal names stay separate rows."""
+    return all_group_stats_frame(spark, tables_dir).drop("category")

@@ -31,9 +31,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pitchside.operators.changes import ROSTER_COLUMNS, change_order
+from pitchside.plans.feed import LATEST_CTE, ROSTER_COLUMNS_SQL
 from pitchside.schemas import UPDATE_SCHEMA, UPDATE_VALUE_COLUMNS
 from pitchside.sources.sinks import read_result
 
+# Reference SQL (DuckDB) of the final results, over the stored feed.
+CURRENT_ROSTER_SQL = f"""WITH {LATEST_CTE}
+SELECT {ROSTER_COLUMNS_SQL}, updated_at FROM latest WHERE op = 'upsert'"""
+
+LEAGUE_WAGES_SQL = f"""WITH {LATEST_CTE}
+SELECT league_id, count(*) AS players,
+       CAST(sum(wage_eur) AS DOUBLE) / nullif(count(wage_eur), 0) AS avg_wage_eur
+FROM latest WHERE op = 'upsert' AND league_id IS NOT NULL GROUP BY league_id"""
+
 # Redelivered copies keep their original ingested_at; ids are remembered for
 # this long of arrival time, after which a copy is behind the watermark and
 # dropped as late, which is also correct because its original was ingested.

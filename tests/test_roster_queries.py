@@ -31,6 +31,7 @@ CASES = [
     (roster.league_name_stats, roster.LEAGUE_NAME_STATS_SQL),
     (roster.group_stats_by_rows, roster.GROUP_STATS_BY_ROWS_SQL),
     (roster.all_group_stats_frame, roster.ALL_GROUP_STATS_SQL),
+    (roster.union_stats, roster.UNION_STATS_SQL),
     (roster.club_position_lists, roster.CLUB_POSITION_LISTS_SQL),
     (roster.position_sets, roster.POSITION_SETS_SQL),
     (roster.position_tokens_by_club, roster.POSITION_TOKENS_SQL),

@@ -48,13 +48,8 @@ def test_ingest_exactly_once(spark, feed_chunks, duck_sf001, tmp_path):
     assert_same_rows(result, duck_sf001, feed.UPDATE_DEDUP_SQL)
 
 
-ROSTER_SQL = f"""WITH {feed.LATEST_CTE}
-SELECT {feed.ROSTER_COLUMNS_SQL}, updated_at FROM latest WHERE op = 'upsert'"""
-
-LEAGUE_WAGES_SQL = f"""WITH {feed.LATEST_CTE}
-SELECT league_id, count(*) AS players,
-       CAST(sum(wage_eur) AS DOUBLE) / nullif(count(wage_eur), 0) AS avg_wage_eur
-FROM latest WHERE op = 'upsert' AND league_id IS NOT NULL GROUP BY league_id"""
+ROSTER_SQL = streams.CURRENT_ROSTER_SQL
+LEAGUE_WAGES_SQL = streams.LEAGUE_WAGES_SQL
 
 
 def test_roster_upsert(spark, feed_chunks, duck_sf001, tmp_path):
