@@ -27,6 +27,7 @@ from pitchside.sources.workspace import work_dir
 RESULT_VIEW = "df_result_table"
 RESULT_TABLE = "output2"
 STATS_FOLDER = "output1"
+PREVIEW_FOLDER = "saved-stats"
 PREVIEW_ROWS = 50
 
 
@@ -58,8 +59,12 @@ def all_group_stats(spark: SparkSession, tables_dir: str, output_path: str | Non
 
 
 def saved_stats_preview(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
-    """The first 50 saved group records by category, then name (nulls first)."""
-    saved = all_group_stats(spark, tables_dir, output_path)
+    """The first 50 saved group records by category, then name (nulls first).
+
+    Saves to its own folder by default, so a preview never replaces files
+    that another job's DataFrame is still reading.
+    """
+    saved = all_group_stats(spark, tables_dir, output_path or work_dir(spark, PREVIEW_FOLDER))
     return (saved.orderBy(F.col("category").asc(), F.col("name").asc_nulls_first())
             .limit(PREVIEW_ROWS))
 

@@ -47,7 +47,9 @@ FROM latest WHERE op = 'upsert' AND league_id IS NOT NULL GROUP BY league_id"""
 # Redelivered copies keep their original ingested_at; ids are remembered for
 # this long of arrival time, after which a copy is behind the watermark and
 # dropped as late, which is also correct because its original was ingested.
-DEDUP_HORIZON = "1 day"
+# New rows arrive in ingested_at order; the horizon also absorbs feed files
+# that are picked up out of order by up to this much arrival time.
+DEDUP_HORIZON = "7 days"
 # Event-time windows accept rows at least this late (the feed's rows arrive
 # up to 4 days after they happened).
 ALLOWED_LATENESS = "5 days"
@@ -159,9 +161,19 @@ PLAYER_STATE_SCHEMA = ("updated_at timestamp, update_id long, upsert boolean, le
 
 
 def _league_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Retract a player's old league contribution and add the new one when it changes."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    best = rows.sort_values(["updated_at", "update_id"]).iloc[-1]
+    """Retract a player's old league contribution and add the new one when it changes.
+
+    The player's rows of the micro-batch arrive as Arrow batches; only the
+    running latest change is kept, so a player with very many changes costs
+    one batch of memory, not all of its rows.
+    """
+    best = None
+    for pdf in batches:
+        top = pdf.sort_values(["updated_at", "update_id"]).iloc[-1]
+        if best is None or (top["updated_at"], top["update_id"]) > (best["updated_at"], best["update_id"]):
+            best = top
+    if best is None:
+        return
     old = state.get if state.exists else None
     if old is not None and (old[0], old[1]) >= (best["updated_at"], best["update_id"]):
         return
