@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchside.functions.positions import position_codes
+from pitchside.functions.positions import codes_of_strings, position_codes
 
 
 def measure_columns(with_positions: bool = False) -> list[Column]:
@@ -98,8 +98,6 @@ def position_lists(players: DataFrame, key: str, distinct: bool = False) -> Data
 
 def position_tokens(players: DataFrame, key: str) -> DataFrame:
     """Distinct single codes per group, sorted; empty when all lists are null."""
-    from pitchside.functions.positions import codes_of_strings
-
     return players.groupBy(key).agg(
         codes_of_strings(F.collect_set("player_positions")).alias("player_positions"))
 
