@@ -18,6 +18,7 @@ from pitchside.sources.tables import table
 from pitchside.sources.workspace import work_dir
 
 ROSTER_FOLDER = "merged-roster"
+REPORT_ROSTER_FOLDER = "merged-roster-for-report"
 
 LATEST_CTE = """
 d AS (SELECT DISTINCT * FROM player_updates),
@@ -118,6 +119,12 @@ def update_window_counts_batch(spark: SparkSession, tables_dir: str) -> DataFram
     return changes.hourly_change_counts(_updates(spark, tables_dir))
 
 
-def merged_wage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The flagship report refreshed on the roster after the feed is merged in."""
-    return reports.wage_report(merged_roster(spark, tables_dir), table(spark, tables_dir, "leagues"))
+def merged_wage_report(spark: SparkSession, tables_dir: str, roster_path: str | None = None) -> DataFrame:
+    """The flagship report refreshed on the roster after the feed is merged in.
+
+    The merged roster is written first and the report reads it back: the
+    report uses the roster twice (league eligibility, then the groups), and
+    reading a written table keeps the merge from being computed twice.
+    """
+    merged = roster_merge(spark, tables_dir, roster_path or work_dir(spark, REPORT_ROSTER_FOLDER))
+    return reports.wage_report(merged, table(spark, tables_dir, "leagues"))
