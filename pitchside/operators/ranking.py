@@ -33,7 +33,7 @@ def top_k(df: DataFrame, k: int, order: Sequence[Column], partition: Sequence[st
 
 
 def full_rank(df: DataFrame, order: Sequence[Column], partition: Sequence[str] = ("category",),
-              rank_col: str = "rank") -> DataFrame:
+              rank_col: str = "rank", num_partitions: int | None = None) -> DataFrame:
     """Unique, gap-free 1-based rank of every row within ``partition``.
 
     The ordering must be total (end with a unique key) for ranks to be
@@ -49,11 +49,17 @@ def full_rank(df: DataFrame, order: Sequence[Column], partition: Sequence[str] =
        the rows it has there; only the last value of each range partition
        can continue, so this table has one row per range partition and is
        broadcast.
+
+    ``num_partitions`` fixes the number of range partitions; by default
+    Spark's shuffle partition setting applies and adaptive execution may
+    merge small ones.
     """
     ensure_checkpoint_dir(df.sparkSession)
     parts = list(partition)
     keys = [F.col(c).asc_nulls_first() for c in parts] + list(order)
-    laid_out = (df.repartitionByRange(*keys)
+    ranged = (df.repartitionByRange(num_partitions, *keys) if num_partitions
+              else df.repartitionByRange(*keys))
+    laid_out = (ranged
                 .sortWithinPartitions(*keys)
                 .withColumn("_part", F.spark_partition_id())
                 .withColumn("_row", F.monotonically_increasing_id())
