@@ -61,17 +61,15 @@ def update_history(updates: DataFrame) -> DataFrame:
     ``seq`` is the 1-based place in (updated_at, update_id) order,
     ``valid_to`` the updated_at of the next change (null for the last). The
     numbering uses :func:`full_rank`, so a player with a huge history is
-    spread over many tasks, and the next change is found by an equi-join on
-    (player_id, seq + 1), which is hash-distributed on both columns.
+    spread over many tasks; the next change comes from the same numbering
+    pass (``next_of``), without joining the history to itself.
     """
     distinct = dedup_updates(updates).select("update_id", "player_id", "op", "updated_at")
     numbered = full_rank(distinct, [F.col("updated_at").asc(), F.col("update_id").asc()],
-                         partition=("player_id",), rank_col="seq")
-    following = numbered.select("player_id", (F.col("seq") - 1).alias("seq"),
-                                F.col("updated_at").alias("valid_to"))
-    return (numbered.join(following, ["player_id", "seq"], "left")
-            .select("update_id", "player_id", "op", "seq",
-                    F.col("updated_at").alias("valid_from"), "valid_to"))
+                         partition=("player_id",), rank_col="seq", next_of=("updated_at",))
+    return numbered.select("update_id", "player_id", "op", "seq",
+                           F.col("updated_at").alias("valid_from"),
+                           F.col("next_updated_at").alias("valid_to"))
 
 
 def transfer_moves(players: DataFrame, updates: DataFrame) -> DataFrame:

@@ -30,3 +30,15 @@ def test_top_k_keeps_k_per_key(spark):
     got = top_k(df, 3, [F.col("measure").desc(), F.col("id").asc()], partition=("key",))
     counts = {r["key"]: r["count"] for r in got.groupBy("key").count().collect()}
     assert counts["hot"] == 3 and counts["k0"] == 1 and counts["k4"] == 3
+
+
+def test_next_values_follow_each_key_across_partitions(spark):
+    df = skewed(spark)
+    order = [F.col("measure").desc(), F.col("id").asc()]
+    got = full_rank(df, order, partition=("key",), num_partitions=7, next_of=("id", "measure"))
+    w = Window.partitionBy("key").orderBy(*order)
+    want = (df.withColumn("rank", F.row_number().over(w))
+            .withColumn("next_id", F.lead("id").over(w))
+            .withColumn("next_measure", F.lead("measure").over(w)))
+    cols = ["key", "id", "measure", "rank", "next_id", "next_measure"]
+    assert sorted(map(tuple, got.select(cols).collect())) == sorted(map(tuple, want.select(cols).collect()))
