@@ -89,7 +89,8 @@ def group_measures(eligible: DataFrame, leagues: DataFrame | None,
     return summaries.withColumn("wage_mean", mean("wage_total", "wage_count"))
 
 
-def _styled(df: DataFrame, style: str) -> list[Column]:
+def _styled(style: str) -> list[Column]:
+    """Output columns of a report style, from the exact measures."""
     if style == "tokens":
         return [
             money("value_total").alias("sum_value_eur"),
@@ -122,7 +123,7 @@ def rank_and_format(measures: DataFrame, style: str, k: int,
                     extra_order: Sequence[Column] = (), keep: Sequence[str] = ()) -> DataFrame:
     """Top ``k`` per category, formatted in ``style``, ordered for display."""
     ranked = top_k(measures, k, wage_order("wage_mean", "name", extra_order))
-    shaped = ranked.select("category", "name", *_styled(ranked, style), "rank", *keep)
+    shaped = ranked.select("category", "name", *_styled(style), "rank", *keep)
     if style == "tokens":
         shaped = shaped.where(F.col("name").isNotNull() & (F.size("player_positions") > 0))
     order = F.array_position(F.array(*[F.lit(c) for c in categories]), F.col("category"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pitchside.plans import roster, tiers
+from pitchside.plans import contracts, roster, tiers
 from tests.oracle import assert_same_rows
 
 TIER_EXACT_SQL = f"""WITH {roster.ELIGIBLE_CTE}
@@ -38,3 +38,10 @@ def test_league_tier_wages(spark, sf001, duck_sf001):
         slack = max(1, math.ceil(0.001 * n))
         ranks = [i + 1 for i, v in enumerate(values) if v == row["median_wage"]]
         assert ranks and min(abs(r - target) for r in ranks) <= slack
+
+
+def test_contract_expiry_exposure(spark, sf001, duck_sf001, odd, duck_odd):
+    assert_same_rows(contracts.contract_expiry_exposure(spark, sf001), duck_sf001,
+                     contracts.CONTRACT_EXPIRY_EXPOSURE_SQL)
+    assert_same_rows(contracts.contract_expiry_exposure(spark, odd), duck_odd,
+                     contracts.CONTRACT_EXPIRY_EXPOSURE_SQL)
