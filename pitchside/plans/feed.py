@@ -1,4 +1,4 @@
-"""Batch jobs over the player change feed, each with reference SQL beside it.
+"""Batch jobs over the player change feed, each with SQL beside it that states its result.
 
 The feed (``player_updates``) records upserts and deletes of players during
 a transfer window. These jobs drop redelivered rows, merge the feed into the

@@ -1,4 +1,4 @@
-"""Batch jobs over the roster snapshot, each with reference SQL beside it.
+"""Batch jobs over the roster snapshot, each with SQL beside it that states its result.
 
 Every job takes a Spark session and the folder holding the tables
 (``players.parquet``, ``leagues.parquet``, ...) and returns a DataFrame.

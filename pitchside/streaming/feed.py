@@ -35,7 +35,7 @@ from pitchside.plans.feed import LATEST_CTE, ROSTER_COLUMNS_SQL
 from pitchside.schemas import UPDATE_SCHEMA, UPDATE_VALUE_COLUMNS
 from pitchside.sources.sinks import read_result
 
-# Reference SQL (DuckDB) of the final results, over the stored feed.
+# SQL (DuckDB) stating the final results, over the stored feed.
 CURRENT_ROSTER_SQL = f"""WITH {LATEST_CTE}
 SELECT {ROSTER_COLUMNS_SQL}, updated_at FROM latest WHERE op = 'upsert'"""
 

@@ -1,4 +1,4 @@
-"""Change-feed jobs against their reference SQL, on clean and on odd tables."""
+"""Change-feed jobs against the SQL that states their result, on clean and on odd tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every roster batch job against its reference SQL, on clean and on odd tables."""
+"""Every roster batch job against the SQL that states its result, on clean and on odd tables."""
 
 from __future__ import annotations
 
