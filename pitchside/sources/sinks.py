@@ -22,9 +22,16 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
-def write_result(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write ``df`` to ``path``, replacing whatever the folder held."""
-    df.write.mode("overwrite").format(fmt).save(path)
+def write_result(df: DataFrame, path: str, fmt: str = "parquet",
+                 partition_by: Sequence[str] = ()) -> None:
+    """Write ``df`` to ``path``, replacing whatever the folder held.
+
+    ``partition_by`` splits the output into one sub-folder per value.
+    """
+    writer = df.write.mode("overwrite").format(fmt)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(path)
 
 
 def read_result(spark: SparkSession, path: str, schema: T.StructType | None = None,
