@@ -45,3 +45,8 @@ def test_contract_expiry_exposure(spark, sf001, duck_sf001, odd, duck_odd):
                      contracts.CONTRACT_EXPIRY_EXPOSURE_SQL)
     assert_same_rows(contracts.contract_expiry_exposure(spark, odd), duck_odd,
                      contracts.CONTRACT_EXPIRY_EXPOSURE_SQL)
+
+
+def test_club_tenure(spark, sf001, duck_sf001, odd, duck_odd):
+    assert_same_rows(contracts.club_tenure(spark, sf001), duck_sf001, contracts.CLUB_TENURE_SQL)
+    assert_same_rows(contracts.club_tenure(spark, odd), duck_odd, contracts.CLUB_TENURE_SQL)
