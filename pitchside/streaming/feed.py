@@ -16,6 +16,8 @@ Sinks come in two shapes:
   dynamic partition overwrite, so a replay replaces that one partition. The
   current table is the latest row per key across the log, which
   :func:`read_latest` computes with a partial ``max_by`` aggregate.
+  :func:`compact_log` folds a log into a snapshot, after which reads touch
+  only the snapshot and the batches logged since.
 
 State stays bounded by keys, not by rows: one latest-change record per
 player, one distinct-count sketch per day, one counter per open window.
@@ -26,6 +28,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -89,12 +92,75 @@ def _log_writer(log_path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def read_latest(spark: SparkSession, log_path: str, keys: Sequence[str]) -> DataFrame:
-    """The latest logged row of every key: the current state of a batch-log table."""
+def snapshot_root(log_path: str) -> str:
+    """Folder beside a batch log that holds its compacted snapshots."""
+    return log_path.rstrip("/") + "-snapshots"
+
+
+def _newest_snapshot(spark: SparkSession, log_path: str) -> tuple[DataFrame | None, int | None]:
+    try:
+        snapshots = spark.read.parquet(snapshot_root(log_path))
+    except AnalysisException:
+        return None, None
+    through = snapshots.agg(F.max("through")).first()[0]
+    if through is None:
+        return None, None
+    return snapshots.where(F.col("through") == through).drop("through"), int(through)
+
+
+def log_rows(spark: SparkSession, log_path: str, upto: int | None = None) -> DataFrame:
+    """The rows that make up a batch log's current state.
+
+    The newest snapshot (its rows tagged with the batch it covers) plus the
+    logged batches after it; both reads are pruned by partition, so the cost
+    follows the changes since the last compaction, not the whole history.
+    ``upto`` ignores batches after that id.
+    """
     log = spark.read.parquet(log_path)
-    values = [c for c in log.columns if c not in (*keys, "batch_id")]
+    if upto is not None:
+        log = log.where(F.col("batch_id") <= upto)
+    snapshot, through = _newest_snapshot(spark, log_path)
+    if snapshot is None:
+        return log
+    newer = log.where(F.col("batch_id") > through)
+    return snapshot.withColumn("batch_id", F.lit(through).cast("bigint")).unionByName(newer)
+
+
+def _latest_of(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    values = [c for c in rows.columns if c not in (*keys, "batch_id")]
     latest = F.max_by(F.struct(*[F.col(c) for c in values]), F.col("batch_id")).alias("row")
-    return log.groupBy(*keys).agg(latest).select(*keys, "row.*")
+    return rows.groupBy(*keys).agg(latest).select(*keys, "row.*")
+
+
+def _sum_of(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    values = [c for c in rows.columns if c not in (*keys, "batch_id")]
+    return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in values])
+
+
+def read_latest(spark: SparkSession, log_path: str, keys: Sequence[str]) -> DataFrame:
+    """The latest logged row of every key: the current state of a batch-log table."""
+    return _latest_of(log_rows(spark, log_path), keys)
+
+
+def compact_log(spark: SparkSession, log_path: str, keys: Sequence[str], combine: str = "latest") -> int | None:
+    """Fold a batch log into a new snapshot; returns the last batch it covers.
+
+    ``combine`` is ``latest`` (keep each key's newest row) or ``sum`` (add
+    each key's rows up, for logs of deltas). The snapshot is written to a new
+    ``through=N`` folder beside the log; nothing is removed, and batches a
+    running stream adds meanwhile stay in the log for the next compaction.
+    """
+    through = spark.read.parquet(log_path).agg(F.max("batch_id")).first()[0]
+    if through is None:
+        return None
+    _, done = _newest_snapshot(spark, log_path)
+    if done is not None and done >= through:
+        return done
+    rows = log_rows(spark, log_path, upto=int(through))
+    state = _latest_of(rows, keys) if combine == "latest" else _sum_of(rows, keys)
+    (state.withColumn("through", F.lit(int(through)).cast("bigint"))
+     .write.mode("append").partitionBy("through").parquet(snapshot_root(log_path)))
+    return int(through)
 
 
 # ---------------------------------------------------------------------------
@@ -220,9 +286,7 @@ def track_league_wages(spark: SparkSession, source_path: str, log_path: str, che
 
 def league_wages(spark: SparkSession, log_path: str) -> DataFrame:
     """Current per-league figures: the sum of every logged delta."""
-    totals = spark.read.parquet(log_path).groupBy("league_id").agg(
-        F.sum("players").alias("players"), F.sum("wage_total").alias("wage_total"),
-        F.sum("wage_count").alias("wage_count"))
+    totals = _sum_of(log_rows(spark, log_path), ["league_id"])
     return totals.where(F.col("players") > 0).select(
         "league_id", F.col("players").cast("bigint").alias("players"),
         F.try_divide(F.col("wage_total"), F.col("wage_count")).alias("avg_wage_eur"))

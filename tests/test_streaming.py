@@ -93,3 +93,40 @@ def test_daily_distinct_players_within_five_percent(spark, feed_chunks, duck_sf0
     assert set(got) == set(exact)
     for day, n in exact.items():
         assert abs(got[day] - n) <= 0.05 * n, (day, got[day], n)
+
+
+def run_with_compaction(tmp_path, chunks, job, keys, combine):
+    """As run_in_two_sessions, compacting the log after each session (twice at the end)."""
+    source = tmp_path / "source"
+    source.mkdir()
+    half = len(chunks) // 2
+    for path in chunks[:half]:
+        os.link(path, source / path.name)
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    job(str(source), out, ckpt, 1)
+    first = streams.compact_log(job.spark, out, keys, combine)
+    for path in chunks[half:]:
+        os.link(path, source / path.name)
+    job(str(source), out, ckpt, 1)
+    second = streams.compact_log(job.spark, out, keys, combine)
+    assert second > first
+    assert streams.compact_log(job.spark, out, keys, combine) == second
+    return out
+
+
+class Job:
+    def __init__(self, spark, fn):
+        self.spark, self.fn = spark, fn
+
+    def __call__(self, source, out, ckpt, files):
+        return self.fn(self.spark, source, out, ckpt, max_files_per_trigger=files)
+
+
+def test_roster_after_compaction(spark, feed_chunks, duck_sf001, tmp_path):
+    out = run_with_compaction(tmp_path, feed_chunks, Job(spark, streams.upsert_roster), ["player_id"], "latest")
+    assert_same_rows(streams.current_roster(spark, out), duck_sf001, ROSTER_SQL)
+
+
+def test_league_wages_after_compaction(spark, feed_chunks, duck_sf001, tmp_path):
+    out = run_with_compaction(tmp_path, feed_chunks, Job(spark, streams.track_league_wages), ["league_id"], "sum")
+    assert_same_rows(streams.league_wages(spark, out), duck_sf001, LEAGUE_WAGES_SQL)
