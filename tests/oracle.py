@@ -9,13 +9,13 @@ import os
 
 import duckdb
 
-TABLES = ("players", "leagues", "raw_lines", "player_updates")
+from pitchside.sources.tables import TABLE_NAMES
 
 
 def duck_connection(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
+    for name in TABLE_NAMES:
         path = os.path.join(tables_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
