@@ -1,9 +1,9 @@
-"""Squad make-up among eligible players: how old each squad is, and where nationalities play.
+"""Squad make-up among eligible players: squad ages, where nationalities play, position builds.
 
-Both jobs are two-level aggregations over the eligible player rows. The first
-level groups by a small key (club, or nationality and league) with partial
-aggregation, so a hot league or nationality ships one row per key from each
-map task, never one row per player.
+Every job aggregates the eligible player rows by a small key (club,
+nationality and league, or position code) with partial aggregation, so a hot
+league, nationality or position ships one row per key from each map task,
+never one row per player.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchside.functions.positions import position_codes
 from pitchside.operators.eligibility import MIN_PLAYERS, eligible_players
 from pitchside.plans.roster import ELIGIBLE_CTE
 from pitchside.sources.tables import table
@@ -87,3 +88,34 @@ SELECT nationality_name, CAST(sum(n) AS BIGINT) AS players, count(*) AS leagues,
        max(league_id) FILTER (WHERE r = 1) AS top_league_id,
        max(n) FILTER (WHERE r = 1) / sum(n) AS top_league_share
 FROM ranked GROUP BY nationality_name"""
+
+
+def position_body_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per position code among eligible players: mean height and weight, and the left-footed share.
+
+    A row listing a code twice counts once for it. Means skip missing
+    measures; ``left_footed_share`` is over rows with a preferred foot and is
+    null when none has one.
+    """
+    players = eligible_players(table(spark, tables_dir, "players"))
+    rows = (players.where(F.col("player_positions").isNotNull())
+            .select("height_cm", "weight_kg", "preferred_foot",
+                    F.explode(F.array_distinct(position_codes("player_positions"))).alias("position")))
+    return (rows.groupBy("position")
+            .agg(F.count(F.lit(1)).alias("players"),
+                 F.avg("height_cm").alias("avg_height_cm"),
+                 F.avg("weight_kg").alias("avg_weight_kg"),
+                 F.count_if(F.col("preferred_foot") == "Left").alias("left"),
+                 F.count("preferred_foot").alias("footed"))
+            .select("position", "players", "avg_height_cm", "avg_weight_kg",
+                    (F.col("left") / F.col("footed")).alias("left_footed_share")))
+
+
+POSITION_BODY_PROFILE_SQL = rf"""WITH {ELIGIBLE_CTE},
+coded AS (
+  SELECT height_cm, weight_kg, preferred_foot,
+         unnest(list_distinct(regexp_split_to_array(player_positions, ',\s*'))) AS position
+  FROM ep WHERE player_positions IS NOT NULL)
+SELECT position, count(*) AS players, avg(height_cm) AS avg_height_cm, avg(weight_kg) AS avg_weight_kg,
+       count(*) FILTER (WHERE preferred_foot = 'Left') / nullif(count(preferred_foot), 0) AS left_footed_share
+FROM coded GROUP BY position"""

@@ -64,3 +64,10 @@ def test_spread_and_ages_on_built_rows(spark, tmp_path):
     assert club["share_under_21"] == pytest.approx(2 / 11)
     assert club["share_over_30"] == pytest.approx(1 / 11)
     assert ages[200]["share_under_21"] == pytest.approx(1 / 10)
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_position_body_profile(spark, tables, request):
+    tables_dir = request.getfixturevalue(tables)
+    con = request.getfixturevalue(f"duck_{tables}")
+    assert_same_rows(squads.position_body_profile(spark, tables_dir), con, squads.POSITION_BODY_PROFILE_SQL)
