@@ -1,4 +1,4 @@
-"""Squad make-up among eligible players: squad ages, where nationalities play, position builds.
+"""Squad make-up of eligible players: ages, pay concentration, nationalities, position builds.
 
 Every job aggregates the eligible player rows by a small key (club,
 nationality and league, or position code) with partial aggregation, so a hot
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pitchside.functions.positions import position_codes
 from pitchside.operators.eligibility import MIN_PLAYERS, eligible_players
+from pitchside.operators.ranking import top_k
 from pitchside.plans.roster import ELIGIBLE_CTE
 from pitchside.sources.tables import table
 
@@ -119,3 +120,46 @@ coded AS (
 SELECT position, count(*) AS players, avg(height_cm) AS avg_height_cm, avg(weight_kg) AS avg_weight_kg,
        count(*) FILTER (WHERE preferred_foot = 'Left') / nullif(count(preferred_foot), 0) AS left_footed_share
 FROM coded GROUP BY position"""
+
+
+# The best-paid players whose share of the club's wage bill is reported.
+TOP_EARNERS = 3
+
+
+def club_wage_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per full club of an eligible league: wage bill, the top three wages and their share of it.
+
+    Clubs are as in :func:`squad_age_profile`. The bill and the top wages are
+    over the club's rows with a wage; tied wages give the same sum whichever
+    rows are taken. Clubs without any wage have null bill and share.
+
+    The top wages come from a row-number filter per club, which Spark runs as
+    a per-task group limit before the shuffle, so a club of any size ships
+    at most three rows from each map task.
+    """
+    players = eligible_players(table(spark, tables_dir, "players")).where(F.col("club_team_id").isNotNull())
+    clubs = (players.groupBy("league_id", "club_team_id")
+             .agg(F.count("player_id").alias("players"), F.sum("wage_eur").alias("wage_bill_eur"))
+             .where(F.col("players") >= MIN_PLAYERS))
+    top = (top_k(players.where(F.col("wage_eur").isNotNull()).select("league_id", "club_team_id", "wage_eur"),
+                 TOP_EARNERS, [F.desc("wage_eur")], partition=("league_id", "club_team_id"))
+           .groupBy("league_id", "club_team_id").agg(F.sum("wage_eur").alias("top_wages_eur")))
+    return (clubs.join(top, ["league_id", "club_team_id"], "left")
+            .select("league_id", "club_team_id", "players", "wage_bill_eur", "top_wages_eur",
+                    (F.col("top_wages_eur") / F.col("wage_bill_eur")).alias("top_share")))
+
+
+CLUB_WAGE_CONCENTRATION_SQL = f"""WITH {ELIGIBLE_CTE},
+clubs AS (
+  SELECT league_id, club_team_id, count(player_id) AS players, sum(wage_eur) AS bill
+  FROM ep WHERE club_team_id IS NOT NULL
+  GROUP BY league_id, club_team_id HAVING count(player_id) >= 11),
+ranked AS (
+  SELECT league_id, club_team_id, wage_eur,
+         row_number() OVER (PARTITION BY league_id, club_team_id ORDER BY wage_eur DESC) AS r
+  FROM ep WHERE club_team_id IS NOT NULL AND wage_eur IS NOT NULL),
+top AS (SELECT league_id, club_team_id, sum(wage_eur) AS top_wages FROM ranked WHERE r <= 3
+        GROUP BY league_id, club_team_id)
+SELECT c.league_id, c.club_team_id, c.players, CAST(c.bill AS BIGINT) AS wage_bill_eur,
+       CAST(t.top_wages AS BIGINT) AS top_wages_eur, t.top_wages / c.bill AS top_share
+FROM clubs c LEFT JOIN top t ON c.league_id = t.league_id AND c.club_team_id = t.club_team_id"""

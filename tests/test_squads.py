@@ -71,3 +71,11 @@ def test_position_body_profile(spark, tables, request):
     tables_dir = request.getfixturevalue(tables)
     con = request.getfixturevalue(f"duck_{tables}")
     assert_same_rows(squads.position_body_profile(spark, tables_dir), con, squads.POSITION_BODY_PROFILE_SQL)
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_club_wage_concentration(spark, tables, request):
+    tables_dir = request.getfixturevalue(tables)
+    con = request.getfixturevalue(f"duck_{tables}")
+    assert_same_rows(squads.club_wage_concentration(spark, tables_dir), con,
+                     squads.CLUB_WAGE_CONCENTRATION_SQL)
