@@ -72,3 +72,26 @@ coded AS (
 SELECT position, count(*) AS players, CAST(sum(wage_eur) AS DOUBLE) / count(*) AS avg_wage_eur,
        avg(ratio) AS premium
 FROM coded GROUP BY position"""
+
+
+def reputation_wage_ladder(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per international reputation level among eligible players: headcount, mean wage and value.
+
+    A null level is a group of its own. ``players`` counts rows with a player
+    id; the means skip missing wages and values.
+    """
+    players = eligible_players(table(spark, tables_dir, "players"))
+    return (players.groupBy("international_reputation")
+            .agg(F.count("player_id").alias("players"),
+                 F.sum("wage_eur").alias("wage_total"), F.count("wage_eur").alias("wage_count"),
+                 F.sum("value_eur").alias("value_total"), F.count("value_eur").alias("value_count"))
+            .select("international_reputation", "players",
+                    mean("wage_total", "wage_count").alias("avg_wage_eur"),
+                    mean("value_total", "value_count").alias("avg_value_eur")))
+
+
+REPUTATION_WAGE_LADDER_SQL = f"""WITH {ELIGIBLE_CTE}
+SELECT international_reputation, count(player_id) AS players,
+       CAST(sum(wage_eur) AS DOUBLE) / nullif(count(wage_eur), 0) AS avg_wage_eur,
+       CAST(sum(value_eur) AS DOUBLE) / nullif(count(value_eur), 0) AS avg_value_eur
+FROM ep GROUP BY international_reputation"""

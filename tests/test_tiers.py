@@ -50,3 +50,8 @@ def test_contract_expiry_exposure(spark, sf001, duck_sf001, odd, duck_odd):
 def test_club_tenure(spark, sf001, duck_sf001, odd, duck_odd):
     assert_same_rows(contracts.club_tenure(spark, sf001), duck_sf001, contracts.CLUB_TENURE_SQL)
     assert_same_rows(contracts.club_tenure(spark, odd), duck_odd, contracts.CLUB_TENURE_SQL)
+
+
+def test_reputation_wage_ladder(spark, sf001, duck_sf001, odd, duck_odd):
+    assert_same_rows(tiers.reputation_wage_ladder(spark, sf001), duck_sf001, tiers.REPUTATION_WAGE_LADDER_SQL)
+    assert_same_rows(tiers.reputation_wage_ladder(spark, odd), duck_odd, tiers.REPUTATION_WAGE_LADDER_SQL)
