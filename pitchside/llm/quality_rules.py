@@ -20,6 +20,8 @@ from pitchside.llm.texts import bound, words
 BINS = 1 << 14
 #: Weight, in words, of the corpus in the trusted estimate: bins without evidence have a ratio near 1.
 PRIOR = 20.0 * BINS
+#: Trusted documents that the estimate is learned from; the corpus counts cover every document.
+TRUSTED_DOCUMENTS = 20_000
 #: Lowest mean log ratio of a kept document.
 THRESHOLD = -0.05
 #: Words in the windows whose repetition is counted.
@@ -33,13 +35,16 @@ def bins(tokens: Column) -> Column:
     return F.concat(single, F.slice(pairs, F.lit(1), F.greatest(F.size(tokens) - 1, F.lit(0))))
 
 
-def log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
+def log_ratios(docs: DataFrame, trusted: DataFrame, documents: int = TRUSTED_DOCUMENTS) -> list[float]:
     """log(trusted / corpus) of every bin, from all ``docs`` and those whose ``doc_id`` is in ``trusted``.
 
-    Without trusted documents all ratios are 0, which keeps everything.
+    The trusted estimate takes the ``documents`` ids that hash lowest, so that their list has a
+    fixed size and no text is shuffled. Without trusted documents all ratios are 0,
+    which keeps everything.
     """
-    flagged = docs.select("doc_id", "text").join(
-        trusted.select(F.col("doc_id").alias("_id")).distinct(), F.col("doc_id") == F.col("_id"), "left")
+    ids = (trusted.select(F.col("doc_id").alias("_id")).distinct()
+           .orderBy(F.xxhash64("_id"), "_id").limit(documents))
+    flagged = docs.select("doc_id", "text").join(F.broadcast(ids), F.col("doc_id") == F.col("_id"), "left")
     exploded = flagged.select(F.col("_id").isNotNull().cast("long").alias("good"),
                               F.explode(bound(words(F.col("text")), bins)).alias("bin"))
     counts = {r["bin"]: r for r in exploded.groupBy("bin").agg(
