@@ -91,13 +91,18 @@ def delay_micros() -> Column:
     return F.unix_micros("ingested_at") - F.unix_micros("updated_at")
 
 
+def utc_day(time: str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(time) / 86_400_000_000).cast("int"))
+
+
 def late_update_summary(updates: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
     """Per UTC arrival day: distinct changes, those later than the limit, max delay.
 
     Deduplication is folded into the first aggregate (day, update_id): copies
     share both values, so no separate distinct shuffle is needed.
     """
-    per_update = (updates.groupBy(F.to_date("ingested_at").alias("day"), "update_id")
+    per_update = (updates.groupBy(utc_day("ingested_at").alias("day"), "update_id")
                   .agg(F.max(delay_micros()).alias("delay")))
     return (per_update.groupBy("day")
             .agg(F.count(F.lit(1)).alias("updates"),

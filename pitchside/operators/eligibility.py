@@ -12,9 +12,9 @@ A club is a (league_id, club_team_id) pair; it is *full* when it has at least
 Plan shape: the club counts are a partial + final hash aggregate over three
 columns, so each map task ships one row per club it saw, never one row per
 player; a hot league costs nothing extra there. The eligible league ids are
-then applied with a left-semi join: Spark broadcasts the id list when its
-measured size is under the broadcast threshold and falls back to a
-sort-merge join (with adaptive skew splitting) when it is not.
+then written to the shared work folder and applied with a join. Spark knows the
+size of the written list when it plans, so it broadcasts the list and leaves the player
+rows where they are; only a list over the broadcast threshold is shuffle-joined.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitchside.sources.workspace import stored
+
 MIN_PLAYERS = 11
 MIN_CLUBS = 10
 COUNT_RULES = ("ids", "rows")
@@ -80,14 +82,14 @@ def eligible_players(players: DataFrame, min_players: int = MIN_PLAYERS,
     Small clubs and rows without a club or player id stay: the thresholds
     only decide which leagues qualify. Null league ids never qualify.
     """
-    ids = eligible_league_sizes(players, min_players, min_clubs, rule).select("league_id")
+    ids = stored(eligible_league_sizes(players, min_players, min_clubs, rule).select("league_id"), "eligible-leagues")
     return players.join(ids, "league_id", "left_semi").select(*players.columns)
 
 
 def with_league_size(players: DataFrame, min_players: int = MIN_PLAYERS,
                      min_clubs: int = MIN_CLUBS) -> DataFrame:
     """Eligible rows with their league's ``total_clubs`` attached (inner join)."""
-    sizes = eligible_league_sizes(players, min_players, min_clubs)
+    sizes = stored(eligible_league_sizes(players, min_players, min_clubs), "eligible-leagues")
     return players.join(sizes, "league_id", "inner").select(*players.columns, "total_clubs")
 
 

@@ -40,8 +40,8 @@ def squad_age_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.count_if(aged & (F.col("age") > SENIOR_ABOVE_AGE)).alias("senior"))
             .where(F.col("players") >= MIN_PLAYERS)
             .select("league_id", "club_team_id", "players", "avg_age",
-                    (F.col("young") / F.col("aged")).alias("share_under_21"),
-                    (F.col("senior") / F.col("aged")).alias("share_over_30")))
+                    F.try_divide("young", "aged").alias("share_under_21"),
+                    F.try_divide("senior", "aged").alias("share_over_30")))
 
 
 SQUAD_AGE_PROFILE_SQL = f"""WITH {ELIGIBLE_CTE}
@@ -109,7 +109,7 @@ def position_body_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.count_if(F.col("preferred_foot") == "Left").alias("left"),
                  F.count("preferred_foot").alias("footed"))
             .select("position", "players", "avg_height_cm", "avg_weight_kg",
-                    (F.col("left") / F.col("footed")).alias("left_footed_share")))
+                    F.try_divide("left", "footed").alias("left_footed_share")))
 
 
 POSITION_BODY_PROFILE_SQL = rf"""WITH {ELIGIBLE_CTE},
@@ -146,7 +146,7 @@ def club_wage_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
            .groupBy("league_id", "club_team_id").agg(F.sum("wage_eur").alias("top_wages_eur")))
     return (clubs.join(top, ["league_id", "club_team_id"], "left")
             .select("league_id", "club_team_id", "players", "wage_bill_eur", "top_wages_eur",
-                    (F.col("top_wages_eur") / F.col("wage_bill_eur")).alias("top_share")))
+                    F.try_divide("top_wages_eur", "wage_bill_eur").alias("top_share")))
 
 
 CLUB_WAGE_CONCENTRATION_SQL = f"""WITH {ELIGIBLE_CTE},

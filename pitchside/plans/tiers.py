@@ -50,7 +50,7 @@ def position_wage_premium(spark: SparkSession, tables_dir: str) -> DataFrame:
                     .select("league_id", mean("wage_total", "wage_count").alias("league_mean")))
     rows = (players.where(F.col("wage_eur").isNotNull() & F.col("player_positions").isNotNull())
             .join(league_means, "league_id")
-            .select("wage_eur", (F.col("wage_eur") / F.col("league_mean")).alias("ratio"),
+            .select("wage_eur", F.try_divide("wage_eur", "league_mean").alias("ratio"),
                     F.explode(F.array_distinct(position_codes("player_positions"))).alias("position")))
     return (rows.groupBy("position")
             .agg(F.count(F.lit(1)).alias("players"),

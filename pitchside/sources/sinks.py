@@ -44,10 +44,16 @@ def read_result(spark: SparkSession, path: str, schema: T.StructType | None = No
 
 
 def replace_table(df: DataFrame, name: str) -> DataFrame:
-    """Drop any earlier catalog table ``name`` and save ``df`` as it."""
+    """Drop any earlier catalog table ``name`` and save ``df`` as it.
+
+    The rows go to a folder of that name in the warehouse by an overwriting
+    save, so files that another session left there are replaced too, even if this
+    session's catalog does not know the table.
+    """
     spark = df.sparkSession
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    df.write.saveAsTable(name)
+    location = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name}"
+    df.write.mode("overwrite").option("path", location).saveAsTable(name)
     return spark.table(name)
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -50,3 +50,14 @@ def work_dir(spark: SparkSession, name: str, fresh: bool = False) -> str:
     root = checkpoint_root(spark).rstrip("/")
     suffix = f"-{uuid.uuid4().hex[:12]}" if fresh else ""
     return f"{root}/pitchside/{name}{suffix}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder under the shared root and read back.
+
+    This cuts the lineage: later stages survive lost executors without
+    repeating earlier work, and Spark knows the size of the table when it plans.
+    """
+    path = work_dir(df.sparkSession, name, fresh=True)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -8,10 +8,9 @@ after a failure rewrites exactly its own output.
 
 Sinks come in two shapes:
 
-* the file sink (``ingest_feed``, ``closed_window_counts``), exactly-once
-  through its commit log;
+* the file sink (``closed_window_counts``), exactly-once through its commit log;
 * a *batch log* for results that change over time (``roster``, league wages,
-  window counts, daily distinct players): every micro-batch writes the rows
+  window counts, daily distinct players, accepted updates): every micro-batch writes the rows
   it changed into the partition ``batch_id=N`` of a Parquet folder with
   dynamic partition overwrite, so a replay replaces that one partition. The
   current table is the latest row per key across the log, which
@@ -31,9 +30,10 @@ import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from pitchside.operators.changes import ROSTER_COLUMNS, change_order
+from pitchside.operators.changes import ROSTER_COLUMNS, change_order, utc_day
 from pitchside.plans.feed import LATEST_CTE, ROSTER_COLUMNS_SQL
 from pitchside.schemas import UPDATE_SCHEMA, UPDATE_VALUE_COLUMNS
 from pitchside.sources.sinks import read_result
@@ -47,15 +47,6 @@ SELECT league_id, count(*) AS players,
        CAST(sum(wage_eur) AS DOUBLE) / nullif(count(wage_eur), 0) AS avg_wage_eur
 FROM latest WHERE op = 'upsert' AND league_id IS NOT NULL GROUP BY league_id"""
 
-# Redelivered copies keep their original ingested_at; ids are remembered for
-# this long of arrival time, after which a copy is behind the watermark and
-# dropped as late, which is also correct because its original was ingested.
-# New rows arrive in ingested_at order; the horizon also absorbs feed files
-# that are picked up out of order by up to this much arrival time.
-DEDUP_HORIZON = "7 days"
-# Event-time windows accept rows at least this late (the feed's rows arrive
-# up to 4 days after they happened).
-ALLOWED_LATENESS = "5 days"
 # Watermark delay of the closed-window counts, which drop rows behind it.
 CLOSE_DELAY = "1 hour"
 
@@ -77,12 +68,12 @@ def _run(writer, checkpoint_path: str, available_now: bool = True) -> None:
         raise query.exception()
 
 
-def append_batch(batch: DataFrame, batch_id: int, log_path: str) -> None:
-    """Write one micro-batch's rows as partition ``batch_id`` of the log (replay-safe)."""
+def append_batch(batch: DataFrame, batch_id: int, log_path: str, *parts: str) -> None:
+    """Write one micro-batch's rows as partition ``batch_id`` of the log (replay-safe), split further by ``parts``."""
     (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id")
+     .partitionBy("batch_id", *parts)
      .parquet(log_path))
 
 
@@ -167,21 +158,44 @@ def compact_log(spark: SparkSession, log_path: str, keys: Sequence[str], combine
 # Ingest
 
 
+def accept_new(batch: DataFrame, batch_id: int, table_path: str) -> DataFrame:
+    """Log the updates of a micro-batch that no earlier batch had; returns them.
+
+    Copies of an update share ``ingested_at``, so the log is partitioned by its UTC
+    day and a batch is compared with the earlier rows of its own days alone.
+    However late an update is read, it is accepted once. A replayed batch
+    ignores and replaces its own earlier output.
+    """
+    spark = batch.sparkSession
+    new = batch.dropDuplicates(["update_id"]).withColumn("ingest_day", utc_day("ingested_at"))
+    days = [r[0] for r in new.select("ingest_day").distinct().collect()]  # as many as days in one batch
+    seen = _read_log(spark, table_path, new.schema).where(
+        (F.col("batch_id") < batch_id) & F.col("ingest_day").isin(days))
+    new = new.join(seen.select("ingest_day", "update_id"), ["ingest_day", "update_id"], "left_anti")
+    append_batch(new.select(*batch.columns, "ingest_day"), batch_id, table_path, "ingest_day")
+    return _read_log(spark, table_path, new.schema).where(F.col("batch_id") == batch_id).select(batch.columns)
+
+
+def _read_log(spark: SparkSession, log_path: str, schema: T.StructType) -> DataFrame:
+    """A batch log with the columns of ``schema`` and ``batch_id``; no rows if nothing was logged yet."""
+    full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+    try:
+        return spark.read.schema(full).parquet(log_path)
+    except AnalysisException:
+        return spark.createDataFrame([], full)
+
+
 def ingest_feed(spark: SparkSession, source_path: str, table_path: str, checkpoint_path: str,
-                max_files_per_trigger: int | None = None, dedup_horizon: str = DEDUP_HORIZON) -> DataFrame:
+                max_files_per_trigger: int | None = None) -> DataFrame:
     """Append the feed to a table exactly once per update_id; returns the table.
 
-    Redelivered rows are dropped within and across micro-batches by a
-    streaming deduplication keyed on update_id, bounded by a watermark on
-    arrival time; the file sink's commit log makes the append exactly-once
-    across restarts.
+    The result does not depend on how the feed is cut into micro-batches or on
+    restarts, see :func:`accept_new`.
     """
-    feed = (read_feed(spark, source_path, max_files_per_trigger)
-            .withWatermark("ingested_at", dedup_horizon)
-            .dropDuplicatesWithinWatermark(["update_id"]))
-    _run(feed.writeStream.format("parquet").outputMode("append").option("path", table_path),
+    feed = read_feed(spark, source_path, max_files_per_trigger)
+    _run(feed.writeStream.foreachBatch(lambda batch, batch_id: accept_new(batch, batch_id, table_path) and None),
          checkpoint_path)
-    return read_result(spark, table_path, UPDATE_SCHEMA)
+    return _read_log(spark, table_path, feed.schema).select(feed.columns)
 
 
 # ---------------------------------------------------------------------------
@@ -306,17 +320,25 @@ def _hourly(feed: DataFrame, lateness: str) -> DataFrame:
 
 
 def window_counts(spark: SparkSession, source_path: str, log_path: str, checkpoint_path: str,
-                  max_files_per_trigger: int | None = None, lateness: str = ALLOWED_LATENESS) -> DataFrame:
-    """Distinct changes per clock hour of event time and op, late rows included.
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Distinct changes per clock hour of event time and op, however late they are read.
 
-    Windows stay open for ``lateness`` behind the newest event time; every
-    micro-batch logs the windows whose count changed.
+    Every micro-batch logs the counts of the updates it is the first to bring;
+    the result is their sum.
     """
-    counts = _hourly(read_feed(spark, source_path, max_files_per_trigger), lateness)
-    _run(counts.writeStream.outputMode("update").foreachBatch(_log_writer(log_path)),
-         checkpoint_path)
-    return read_latest(spark, log_path, ["window_start", "window_end", "op"]).select(
-        "window_start", "window_end", "op", "updates")
+    feed = read_feed(spark, source_path, max_files_per_trigger).select("update_id", "op", "updated_at", "ingested_at")
+    keys = ["window_start", "window_end", "op"]
+
+    def hourly(updates: DataFrame) -> DataFrame:
+        return (updates.groupBy(F.window("updated_at", "1 hour").alias("w"), "op").agg(F.count(F.lit(1)).alias("updates"))
+                .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "op", "updates"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        append_batch(hourly(accept_new(batch, batch_id, f"{log_path.rstrip('/')}-updates")), batch_id, log_path)
+
+    _run(feed.writeStream.foreachBatch(write), checkpoint_path)
+    schema = hourly(spark.createDataFrame([], feed.schema)).schema
+    return _sum_of(_read_log(spark, log_path, schema), keys)
 
 
 def closed_window_counts(spark: SparkSession, source_path: str, table_path: str, checkpoint_path: str,
@@ -340,7 +362,7 @@ def distinct_players_per_day(spark: SparkSession, source_path: str, log_path: st
     the number of rows, and redelivered rows add nothing.
     """
     per_day = (read_feed(spark, source_path, max_files_per_trigger)
-               .groupBy(F.to_date("updated_at").alias("day"))
+               .groupBy(utc_day("updated_at").alias("day"))
                .agg(F.approx_count_distinct("player_id", rsd).cast("double").alias("approx_players")))
     _run(per_day.writeStream.outputMode("update").foreachBatch(_log_writer(log_path)),
          checkpoint_path)
