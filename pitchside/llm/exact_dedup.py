@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchside.llm.texts import GAP, stored
+from pitchside.llm.texts import GAP
+from pitchside.sources.workspace import stored
 
 #: Quotient bits inside one range of fingerprints.
 QUOTIENT_BITS = 10

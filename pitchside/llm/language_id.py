@@ -27,7 +27,7 @@ TRAINING_DOCUMENTS = 400
 #: Most frequent bytes with a code of their own; the rest share the last code.
 SYMBOLS = 96
 #: Bytes that are scored at once.
-CHUNK = 1 << 20
+CHUNK = 1 << 18
 UNKNOWN = "und"
 
 _MULTIPLIER = np.uint32(2654435761)

@@ -19,7 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchside.llm.texts import bound, line_words, stored
+from pitchside.llm.texts import bound, line_words
+from pitchside.sources.workspace import stored
 
 #: Counters of n-grams that tell common ones from rare ones; their number is fixed.
 RARITY_BINS = 1 << 16

@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchside.llm.texts import stored, word_count
+from pitchside.llm.texts import word_count
+from pitchside.sources.workspace import stored
 
 #: Seeds that each source chooses from.
 SEEDS = 64

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 
 SPACE = "▁"
 #: Words and pairs of pieces that a Python worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 120_000
 #: Rows that are encoded at once.
 ROWS = 500
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pitchside.llm.chat_views import perspectives
 from pitchside.llm.exact_dedup import exact_copies
-from pitchside.llm.language_id import UNKNOWN, learn_trees, predict_languages
+from pitchside.llm.language_id import learn_trees, predict_languages
 from pitchside.llm.line_dedup import repeated_lines
 from pitchside.llm.mixing import copies_per_document, document_sizes
 from pitchside.llm.pieces import encoded_documents, load_transducer

@@ -29,14 +29,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchside.llm.components import components
-from pitchside.llm.texts import stored
+from pitchside.sources.workspace import stored
 
 #: Ratio of set sizes that share a number of bins.
 SIZE_STEP = 1.5
 #: Sets per row of the token-group matrix.
 GROUP_SETS = 32
 #: n-grams of a block, about, that one task holds.
-TILE_SHINGLES = 1_000_000
+TILE_SHINGLES = 500_000
 
 _BASE = 0x9E3779B97F4A7C15
 _ALL = (1 << 64) - 1

@@ -1,12 +1,10 @@
-"""What the corpus operators share: word boundaries and stored intermediate tables."""
+"""What the corpus operators share: word boundaries and values computed once."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pitchside.sources.workspace import work_dir
-
 #: Words are separated by spaces and the ASCII control characters tab to carriage return.
 GAP = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -35,14 +33,3 @@ def word_count(text: Column) -> Column:
 def bound(value: Column, use) -> Column:
     """``use(value)`` with ``value`` computed once per row, however often ``use`` names it."""
     return F.transform(F.array(value), use)[0]
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to a new folder under the session's shared folder and read back.
-
-    This cuts the lineage: later stages survive lost executors without
-    repeating earlier work, and Spark knows the size of the table.
-    """
-    path = work_dir(df.sparkSession, name, fresh=True)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
