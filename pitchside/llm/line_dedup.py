@@ -2,10 +2,10 @@
 
 An exact set-similarity join on the sets of word n-grams of the lines:
 
-1. Equal lines collapse to a class with its first place in the corpus.
-2. Two sets of a given Jaccard similarity share one of their first few n-grams
+1. Two sets of a given Jaccard similarity share one of their first few n-grams
    in any common order. Ordered by hash, this leaves only lines that
-   share such an n-gram with another line.
+   share such an n-gram with a different line.
+2. Equal lines among them collapse to a class with its first place in the corpus.
 3. The n-grams of those lines are ordered by rarity, so shared boilerplate comes
    last, and joined on the prefix again. Pairs must pass the length filter and
    the positional filter: what follows the common n-gram must suffice.
@@ -60,42 +60,61 @@ def rarity_levels(sets: DataFrame) -> Column:
     return F.split(F.lit(text), ",").cast("array<long>")
 
 
+def sharing_lines(lines: DataFrame, n: int, similarity: tuple[int, int]) -> DataFrame:
+    """Keys of lines that share an n-gram of their prefix, in the order of hashes, with a different line.
+
+    Only pairs of numbers are shuffled, and copies of a line are combined before that.
+    """
+    def prefix(grams: Column) -> Column:
+        return F.slice(grams, F.lit(1), prefix_size(F.size(grams), similarity))
+
+    grams = lines.select("key", F.explode(bound(F.sort_array(shingles(F.col("line"), n)), prefix)).alias("gram"))
+    shared = (grams.groupBy("gram").agg(F.min("key").alias("low"), F.max("key").alias("high"))
+              .where("low <> high").select("gram"))
+    return grams.join(stored(shared, "shared-grams"), "gram", "left_semi").select("key").distinct()
+
+
 def later_matches(lines: DataFrame, n: int, similarity: tuple[int, int]) -> DataFrame:
-    """Keys of lines that are similar to a different line with an earlier place.
+    """Keys of ``lines`` that are similar to a different line with an earlier place.
 
-    ``lines`` has one row per ``key``, with its first ``place`` and ``line``.
+    Lines are first compared with the earliest line of each n-gram, which settles
+    large groups of near copies with one pair a line; only the others meet all earlier lines.
     """
     part, whole = similarity
-    grams = shingles(F.col("line"), n)
-    by_hash = lines.select("key", F.explode(bound(F.sort_array(grams), lambda g: F.slice(
-        g, F.lit(1), prefix_size(F.size(g), similarity)))).alias("gram"))
-    same = Window.partitionBy("gram")
-    sharing = (by_hash.withColumn("low", F.min("key").over(same)).withColumn("high", F.max("key").over(same))
-               .where("low <> high").select("key").distinct())
-    sets = stored(lines.join(sharing, "key", "left_semi"), "similar-lines").withColumn("grams", grams)
+    sharing = stored(sharing_lines(lines, n, similarity), "sharing-lines")
+    sets = stored(lines.join(sharing, "key", "left_semi").groupBy("key").agg(
+        F.min("place").alias("place"), F.first("line").alias("line")), "similar-lines")
+    grams = sets.select("key", "place", shingles(F.col("line"), n).alias("grams"))
 
     # A gram is looked up under its rarity and then its hash, packed into one number.
-    levels = rarity_levels(sets)
+    levels = rarity_levels(grams)
     ranked = F.transform("grams", lambda g: F.shiftleft(F.get(levels, F.pmod(g, F.lit(RARITY_BINS))), 57)
                          .bitwiseOR(F.shiftrightunsigned(g, 7)))
     size = F.size("grams")
-    prefix = sets.select("key", "place", size.alias("size"), F.posexplode(
-        F.slice(F.sort_array(ranked), F.lit(1), prefix_size(size, similarity))).alias("at", "gram"))
-    early, late = (prefix.select("gram", *[F.col(c).alias(f"{c}_{side}") for c in ("key", "place", "size", "at")])
-                   for side in ("a", "b"))
-    sizes = F.col("size_a") + F.col("size_b")
-    following = F.least(F.col("size_a") - F.col("at_a"), F.col("size_b") - F.col("at_b"))
-    pairs = (early.join(late, "gram").where((F.col("place_a") < F.col("place_b"))
-                                            & (F.least("size_a", "size_b") * whole >= F.greatest("size_a", "size_b") * part)
-                                            & (following * (part + whole) >= sizes * part))
-             .select("key_a", "key_b").distinct())
-
+    prefix = stored(grams.select("key", "place", size.alias("size"), F.posexplode(
+        F.slice(F.sort_array(ranked), F.lit(1), prefix_size(size, similarity))).alias("at", "gram")), "line-prefixes")
     text = sets.select("key", "line")
-    compared = (pairs.join(text.toDF("key_a", "line_a"), "key_a").join(text.toDF("key_b", "line_b"), "key_b")
-                .select("key_b", shingles(F.col("line_a"), n).alias("a"), shingles(F.col("line_b"), n).alias("b"))
-                .withColumn("common", F.size(F.array_intersect("a", "b"))))
-    return (compared.where(F.col("common") * whole >= (F.size("a") + F.size("b") - F.col("common")) * part)
-            .select(F.col("key_b").alias("key")).distinct())
+
+    def similar(early: DataFrame, late: DataFrame) -> DataFrame:
+        """Keys of ``late`` with a similar line in ``early`` that has an earlier place."""
+        a, b = (side.select("gram", *[F.col(c).alias(f"{c}_{name}") for c in ("key", "place", "size", "at")])
+                for side, name in ((early, "a"), (late, "b")))
+        following = F.least(F.col("size_a") - F.col("at_a"), F.col("size_b") - F.col("at_b"))
+        pairs = (a.join(b, "gram").where(
+            (F.col("place_a") < F.col("place_b"))
+            & (F.least("size_a", "size_b") * whole >= F.greatest("size_a", "size_b") * part)
+            & (following * (part + whole) >= (F.col("size_a") + F.col("size_b")) * part))
+            .select("key_a", "key_b").distinct())
+        compared = (pairs.join(text.toDF("key_a", "line_a"), "key_a").join(text.toDF("key_b", "line_b"), "key_b")
+                    .select("key_b", shingles(F.col("line_a"), n).alias("a"), shingles(F.col("line_b"), n).alias("b"))
+                    .withColumn("common", F.size(F.array_intersect("a", "b"))))
+        return (compared.where(F.col("common") * whole >= (F.size("a") + F.size("b") - F.col("common")) * part)
+                .select(F.col("key_b").alias("key")).distinct())
+
+    earliest = (prefix.groupBy("gram").agg(F.min(F.struct("place", "key", "size", "at")).alias("line"))
+                .select("gram", "line.*"))
+    settled = stored(similar(stored(earliest, "earliest-lines"), prefix), "settled-lines")
+    return settled.union(similar(prefix, prefix.join(settled, "key", "left_anti")))
 
 
 def repeated_lines(docs: DataFrame, n: int = 5, similarity: tuple[int, int] = (4, 5)) -> DataFrame:
@@ -109,14 +128,17 @@ def repeated_lines(docs: DataFrame, n: int = 5, similarity: tuple[int, int] = (4
     the same id and text share their fate. Other columns are ignored.
     """
     lines = judged_lines(docs, n)
-    classes = lines.groupBy("key").agg(F.min("place").alias("place"), F.first("line").alias("line"))
-    similar = stored(later_matches(classes, n, similarity), "later-matches")
-    places = judged_lines(docs, n).select("key", "place")
-    first = places.groupBy("key").agg(F.min("place").alias("first"))
-    kept = first.join(similar, "key", "left_anti")
-    repeats = places.join(kept, (places["key"] == kept["key"]) & (F.col("place") == F.col("first")), "left_anti")
-    return repeats.groupBy("place.doc_id", "place.text_hash").agg(
-        F.sort_array(F.collect_list("place.line_no")).alias("repeated"))
+    similar = stored(later_matches(lines, n, similarity), "later-matches")
+    kept = (lines.groupBy("key").agg(F.min("place").alias("place")).join(similar, "key", "left_anti")
+            .groupBy(F.col("place.doc_id").alias("_id"), F.col("place.text_hash").alias("_hash"))
+            .agg(F.collect_list("place.line_no").alias("_kept")))
+    numbers = F.filter(F.transform(F.split("text", "\n"), lambda line, i: F.when(F.size(line_words(line)) >= n, i)),
+                       lambda i: i.isNotNull())
+    judged = (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), numbers.alias("_judged"))
+              .where(F.size("_judged") > 0).dropDuplicates(["doc_id", "text_hash"]))
+    repeated = F.array_except("_judged", F.coalesce("_kept", F.array().cast("array<int>")))
+    return (judged.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left")
+            .select("doc_id", "text_hash", repeated.alias("repeated")).where(F.size("repeated") > 0))
 
 
 def without_repeated_lines(docs: DataFrame, n: int = 5, similarity: tuple[int, int] = (4, 5)) -> DataFrame:
