@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 
 #: Labelled documents per language that the trees are learned from.
 TRAINING_DOCUMENTS = 400
+#: Parts that the documents of a language are dealt into to find those.
+PARTS = 64
 #: Most frequent bytes with a code of their own; the rest share the last code.
 SYMBOLS = 96
 #: Bytes that are scored at once.
@@ -158,10 +160,15 @@ def learn_trees(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> Con
     hash lowest. Bytes are counted by tasks; only counts of distinct strings of
     four bytes reach the driver. Rows without a language or text are left out.
     """
-    lowest = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    by_hash = [F.xxhash64("doc_id"), F.col("doc_id")]
+    # The lowest of every part of a language come first, so that no task reads a whole language.
+    of_part = Window.partitionBy("lang", F.pmod(by_hash[0], F.lit(PARTS))).orderBy(*by_hash)
+    lowest = Window.partitionBy("lang").orderBy(*by_hash)
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    chosen = (usable.select("doc_id", "lang").withColumn("_place", F.row_number().over(lowest))
-              .where(F.col("_place") <= documents).select("doc_id", "lang"))
+    chosen = usable.select("doc_id", "lang")
+    for rows in (of_part, lowest):
+        chosen = chosen.withColumn("_place", F.row_number().over(rows)).where(F.col("_place") <= documents)
+    chosen = chosen.select("doc_id", "lang")
     rows = usable.join(chosen, ["doc_id", "lang"], "left_semi").select("lang", "text")
     counts = (rows.mapInArrow(count_strings, "lang string, string long, n long")
               .groupBy("lang", "string").agg(F.sum("n").alias("n")).toPandas())
