@@ -95,9 +95,10 @@ class PieceTransducer:
             raise ValueError("only unigram and BPE models that leave characters and spaces as they are can be compiled")
         self.prefix = SPACE if normaliser.get(3, 1) else ""
         self.longest = max(map(len, self.ids), default=1)
-        self.reach: dict[str, int] = {}  # length of the longest piece by its first two characters
+        self.reach: dict[str, int] = {}  # length of the longest piece by its first four characters
         for piece in self.ids:
-            self.reach[piece[:2]] = max(len(piece), self.reach.get(piece[:2], 1))
+            if len(piece) >= 4:
+                self.reach[piece[:4]] = max(len(piece), self.reach.get(piece[:4], 4))
         self.words: dict[str, bytes] = {}
         self.pairs: dict[tuple[str, str], bool] = {}
 
@@ -139,15 +140,15 @@ class PieceTransducer:
         A prefix has one such path, so a position that leads nowhere is never entered again.
         """
         ids, known, reach, path, dead = self.ids, self.pairs.get, self.reach.get, [], set()
-        at, size, last = 0, self.longest, ""
-        while at < len(text):
-            for length in range(min(size, len(text) - at, reach(text[at:at + 2], 1)), 0, -1):
-                piece = text[at:at + length]
-                if (length == 1 or piece in ids) and at + length not in dead:
+        at, size, last, whole = 0, self.longest, "", len(text)
+        while at < whole:
+            for end in range(min(at + size, at + reach(text[at:at + 4], 3), whole), at, -1):
+                piece = text[at:end]
+                if (piece in ids or end == at + 1) and end not in dead:
                     fits = known((last, piece)) if last else True
                     if fits or fits is None and self.apart(last, piece):
                         path.append(piece)
-                        at, size, last = at + length, self.longest, piece
+                        at, size, last = end, self.longest, piece
                         break
             else:
                 dead.add(at)
@@ -174,14 +175,14 @@ class PieceTransducer:
 
     def encode_word(self, word: str) -> bytes:
         """Ids of a segment as 32-bit numbers."""
-        ids: list[int] = []
-        for piece in self.shortest_path(word):
-            if piece in self.ids:
-                ids.append(self.ids[piece])
-            else:
-                codes = [self.bytes[b] for b in piece.encode()]
+        path = self.shortest_path(word)
+        ids = [self.ids.get(piece) for piece in path]
+        if None in ids:
+            ids = []
+            for piece in path:
+                codes = [self.ids[piece]] if piece in self.ids else [self.bytes[b] for b in piece.encode()]
                 ids += codes if min(codes) >= 0 else [self.unknown]
-        encoded = np.array(ids, "<i4").tobytes()
+        encoded = struct.pack(f"<{len(ids)}i", *ids)
         if len(self.words) >= REMEMBERED:
             self.words.clear()
         self.words[word] = encoded
