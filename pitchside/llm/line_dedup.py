@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchside.llm.texts import bound, line_words
+from pitchside.llm.texts import WORD, bound, line_words
 from pitchside.sources.workspace import stored
 
 #: Counters of n-grams that tell common ones from rare ones; their number is fixed.
@@ -27,10 +27,10 @@ RARITY_BINS = 1 << 16
 
 
 def shingles(line: Column, n: int) -> Column:
-    """Distinct 64-bit hashes of the word ``n``-grams of a line; none if it has fewer words."""
+    """Distinct 64-bit hashes of the word ``n``-grams of a line; fewer words count as one n-gram."""
     def hashed(words: Column) -> Column:
         grams = F.transform(words, lambda w, i: F.xxhash64(w, *[F.get(words, i + k) for k in range(1, n)]))
-        return F.array_distinct(F.slice(grams, 1, F.greatest(F.size(words) - (n - 1), F.lit(0))))
+        return F.array_distinct(F.slice(grams, 1, F.greatest(F.size(words) - (n - 1), F.least(F.size(words), F.lit(1)))))
     return bound(line_words(line), hashed)
 
 
@@ -40,14 +40,14 @@ def prefix_size(size: Column, similarity: tuple[int, int]) -> Column:
     return size - F.ceil(size * part / whole).cast("int") + 1
 
 
-def judged_lines(docs: DataFrame, n: int) -> DataFrame:
-    """Lines of at least ``n`` words: ``key`` (a 64-bit hash of the line), ``place`` and ``line``.
+def judged_lines(docs: DataFrame) -> DataFrame:
+    """Lines with a word: ``key`` (a 64-bit hash of the line), ``place`` and ``line``.
 
     A place is the document's id, the line's number from 0 and a hash of the whole text.
     """
     return (docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
                         F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-            .where(F.size(line_words(F.col("line"))) >= n)
+            .where(F.col("line").rlike(WORD))
             .select(F.xxhash64("line").alias("key"), F.struct("doc_id", "line_no", "text_hash").alias("place"), "line"))
 
 
@@ -122,17 +122,17 @@ def repeated_lines(docs: DataFrame, n: int = 5, similarity: tuple[int, int] = (4
 
     A line repeats another if their sets of word ``n``-grams have at least the
     Jaccard ``similarity``. Lines are in the order of ``doc_id`` and then of the text; a line with
-    any similar line before it counts, even if that one repeats another. Lines of fewer than
-    ``n`` words (headings, list marks, empty lines) never count. Documents
-    without repeated lines have no row. Null texts have no lines; rows repeated with
+    any similar line before it counts, even if that one repeats another. A line of fewer than
+    ``n`` words (a heading, a list mark) repeats only lines of the same words; lines without
+    words never count. Documents without repeated lines have no row. Null texts have no lines; rows repeated with
     the same id and text share their fate. Other columns are ignored.
     """
-    lines = judged_lines(docs, n)
+    lines = judged_lines(docs)
     similar = stored(later_matches(lines, n, similarity), "later-matches")
     kept = (lines.groupBy("key").agg(F.min("place").alias("place")).join(similar, "key", "left_anti")
             .groupBy(F.col("place.doc_id").alias("_id"), F.col("place.text_hash").alias("_hash"))
             .agg(F.collect_list("place.line_no").alias("_kept")))
-    numbers = F.filter(F.transform(F.split("text", "\n"), lambda line, i: F.when(F.size(line_words(line)) >= n, i)),
+    numbers = F.filter(F.transform(F.split("text", "\n"), lambda line, i: F.when(line.rlike(WORD), i)),
                        lambda i: i.isNotNull())
     judged = (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), numbers.alias("_judged"))
               .where(F.size("_judged") > 0).dropDuplicates(["doc_id", "text_hash"]))

@@ -11,7 +11,7 @@ from pitchside.llm.line_dedup import repeated_lines, without_repeated_lines
 
 def grams(line: str, n: int) -> frozenset:
     words = [w for w in line.replace("\t", " ").replace("\r", " ").split(" ") if w]
-    return frozenset(tuple(words[i:i + n]) for i in range(len(words) - n + 1))
+    return frozenset(tuple(words[i:i + n]) for i in range(max(len(words) - n + 1, min(len(words), 1))))
 
 
 def all_pairs(docs: list[tuple[int, str]], n: int) -> dict[int, list[int]]:
@@ -65,3 +65,10 @@ def test_odd_rows(spark):
     assert got.columns == ["doc_id", "text", "key", "line", "place"]
     assert sorted(((r.doc_id or 0, r.text) for r in got.collect())) == [
         (0, line), (5, ""), (7, other), (7, other), (8, "short")]
+
+
+def test_short_lines_repeat_the_same_words(spark):
+    docs = [(1, "Contents\n\none two three"), (2, "Contents\n\none  two three\none two"), (3, "Contents\n\none two three four"),
+            (4, "Contents\none two")]
+    got = repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.repeated for r in got} == {2: [0, 2], 3: [0], 4: [0, 1]}
