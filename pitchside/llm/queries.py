@@ -10,6 +10,7 @@ from pitchside.llm.exact_dedup import exact_copies
 from pitchside.llm.language_id import learn_trees, predict_languages
 from pitchside.llm.line_dedup import repeated_lines
 from pitchside.llm.mixing import copies_per_document, document_sizes
+from pitchside.llm.personal_data import CERTAIN, listed, personal_data
 from pitchside.llm.pieces import encoded_documents, load_transducer
 from pitchside.llm.quality_rules import judge_quality, log_ratios
 from pitchside.llm.sharding import sharded_documents
@@ -91,3 +92,12 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     trusted = table(spark, tables_dir, "labels").where("quality = 1")
     return judge_quality(docs, log_ratios(docs, trusted))
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document holds personal data, and how much of the kinds that are certain."""
+    spans = personal_data(table(spark, tables_dir, "documents"))
+    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+              for kind in CERTAIN]
+    certain = F.filter("spans", lambda s: s["kind"].isin(*CERTAIN))
+    return spans.select("doc_id", *counts, F.sha2(listed(certain), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
