@@ -97,7 +97,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every document holds personal data, and how much of the kinds that are certain."""
     spans = personal_data(table(spark, tables_dir, "documents"))
-    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-              for kind in CERTAIN]
+    kinds = F.col("spans.kind")
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in CERTAIN]
     certain = F.filter("spans", lambda s: s["kind"].isin(*CERTAIN))
     return spans.select("doc_id", *counts, F.sha2(listed(certain), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
