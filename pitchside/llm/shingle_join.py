@@ -6,16 +6,16 @@ Jaccard similarity. The join finds all links without comparing all pairs:
 1. Equal sets collapse to one representative.
 2. The n-grams of a set are dealt by hash into more bins than two linked sets
    can differ in, so linked sets agree in the whole content of at least one bin.
-   Sets that share a bin's content are brought together; the connected groups of
-   that relation are the blocks, and no link leaves a block.
-3. Inside a block the sets are cut into small groups of similar ones. A matrix
+   All sets with a bin's content gather around the first of them, their leader,
+   so two linked sets meet in at least one such star.
+3. Inside a star the sets are cut into small groups of similar ones. A matrix
    holds the union of n-grams of each group. The overlap of a set with a union
    bounds its overlap with every member, and only groups that reach the
    overlap a link needs are opened.
 4. Links join sets into components. Sets of one component are not compared again.
 
-Blocks too large for one task are cut into tiles, and every pair of tiles is
-compared in a task of its own.
+In a star too large for one task, every set is first compared with the leader. Those that
+link are settled and dealt over tasks; only the others travel to all of them.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchside.llm.components import components
@@ -35,7 +35,7 @@ from pitchside.sources.workspace import stored
 SIZE_STEP = 1.5
 #: Sets per row of the token-group matrix.
 GROUP_SETS = 32
-#: n-grams of a block, about, that one task holds.
+#: n-grams of a star, about, that one task holds.
 TILE_SHINGLES = 500_000
 
 _BASE = 0x9E3779B97F4A7C15
@@ -195,6 +195,51 @@ def _set_rows(batches: Iterator[pa.RecordBatch], n: int, similarity: tuple[int,
                 names=["doc_id", "n_shingles", "sum", "mixed", "bins"])
 
 
+def star_tasks(stars: DataFrame, texts: DataFrame, n: int, similarity: tuple[int, int]) -> tuple[DataFrame, DataFrame]:
+    """Where the sets of every star are compared, and the links with leaders that are known before.
+
+    A task is a ``leader`` with ``low`` and ``high``. With ``across``, only sets of different ``side`` are compared.
+    """
+    part, whole = similarity
+    large = stored(stars.groupBy("leader").agg(F.sum("n_shingles").alias("size")).where(F.col("size") > TILE_SHINGLES)
+                   .select("leader"), "large-stars")
+
+    def near_leader(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = lru_cache(maxsize=4)(lambda text: shingle_hashes(text.encode(), n))
+        for batch in batches:
+            leaders, ids, own, first = (batch.column(c) for c in range(4))
+            near = []
+            for text, leader in zip(own, first):
+                a, b = shingle_hashes(text.as_py().encode(), n), held(leader.as_py())
+                common = len(np.intersect1d(a, b, assume_unique=True))
+                near.append(common * whole >= part * (len(a) + len(b) - common))
+            yield pa.RecordBatch.from_arrays([leaders, ids], names=["a", "b"]).filter(pa.array(near, pa.bool_()))
+
+    first = texts.join(large, texts["doc_id"] == large["leader"], "left_semi").dropDuplicates(["doc_id"]).toDF("leader", "leader_text")
+    near = stored(stars.join(large, "leader", "left_semi").join(texts, "doc_id").join(stored(first, "leader-texts"), "leader")
+                  .select("leader", "doc_id", "text", "leader_text").mapInArrow(near_leader, "a long, b long"), "leader-links")
+
+    settled = near.select(F.col("a").alias("leader"), F.col("b").alias("doc_id"), F.lit(True).alias("settled")).distinct()
+    members = stars.join(settled, ["leader", "doc_id"], "left").withColumn("settled", F.coalesce("settled", F.lit(False)))
+
+    def tiles(of: Column) -> Column:
+        return F.ceil(F.coalesce(F.sum(F.when(of, F.col("n_shingles"))), F.lit(0)) / TILE_SHINGLES).cast("int")
+    counts = members.groupBy("leader").agg(tiles(F.col("settled")).alias("near"), tiles(~F.col("settled")).alias("far"))
+    own = F.pmod(F.xxhash64("doc_id"), F.when(F.col("settled"), F.col("near")).otherwise(F.col("far"))).cast("int")
+
+    def task(low: Column, high: Column, side: Column, across: Column) -> Column:
+        return F.struct(low.alias("low"), high.alias("high"), side.alias("side"), across.alias("across"))
+
+    def up_to(count: str, use) -> Column:
+        return F.transform(F.filter(F.sequence(F.lit(0), F.col(count)), lambda i: i < F.col(count)), use)
+    mine, yes, no = F.col("tile"), F.lit(True), F.lit(False)
+    with_near = up_to("near", lambda t: task(t, mine, no, yes))
+    with_far = up_to("far", lambda t: task(-1 - F.least(t, mine), F.greatest(t, mine), mine > t, mine != t))
+    tasks = F.when(F.col("settled"), up_to("far", lambda t: task(mine, t, yes, yes))).otherwise(F.concat(with_near, with_far))
+    placed = members.join(counts, "leader").withColumn("tile", own).select("leader", "doc_id", F.explode(tasks).alias("task"))
+    return stored(placed.select("leader", "doc_id", "task.*"), "star-tasks"), near
+
+
 def similar_documents(docs: DataFrame, n: int = 5, similarity: tuple[int, int] = (4, 5),
                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Components of documents whose word ``n``-gram sets link, as ``doc_id, n_shingles, component_id``.
@@ -216,37 +261,24 @@ def similar_documents(docs: DataFrame, n: int = 5, similarity: tuple[int, int] =
     classes = stored(sets.where("n_shingles > 0 and doc_id is not null").groupBy(*key)
                      .agg(F.min("doc_id").alias("first")), "shingle-classes")
 
-    # A representative per class, linked with the first one that shares a bin's content.
+    # A representative per class, gathered around the first one with the same content in a bin.
     distinct = sets.join(classes.select(F.col("first").alias("doc_id"), *key), ["doc_id", *key], "left_semi")
-    bins = distinct.select("doc_id", F.explode("bins").alias("bin"))
-    upward = Window.partitionBy("bin").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    lowest = F.min("doc_id").over(upward)
-    shared = bins.withColumn("other", lowest).where("doc_id <> other").select(
-        F.col("doc_id").alias("a"), F.col("other").alias("b")).distinct()
-    blocks = components(shared)
-
-    # Blocks over the size of a task are cut into tiles.
-    sizes = distinct.select("doc_id", "n_shingles").distinct()
-    placed = blocks.join(sizes, blocks["node"] == sizes["doc_id"]).select("doc_id", "component", "n_shingles")
-    tiles = placed.groupBy("component").agg(
-        F.ceil(F.sum("n_shingles") / TILE_SHINGLES).cast("int").alias("tiles"))
-    placed = placed.join(tiles, "component").withColumn("tile", F.pmod(F.xxhash64("doc_id"), F.col("tiles")).cast("int"))
-    pairs = F.transform(F.sequence(F.lit(0), F.col("tiles") - 1), lambda t: F.struct(
-        F.least(t, F.col("tile")).alias("low"), F.greatest(t, F.col("tile")).alias("high")))
-    placed = stored(placed.select("doc_id", "component", "tile", F.explode(pairs).alias("pair"))
-                    .select("doc_id", "component", "tile", "pair.*"), "shingle-blocks")
+    bins = distinct.select("doc_id", "n_shingles", F.explode("bins").alias("bin"))
+    shared = stored(bins.groupBy("bin").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
+                    .where("leader <> last").drop("last"), "shared-bins")
+    stars = stored(bins.join(shared, "bin").select("leader", "doc_id", "n_shingles").distinct(), "shingle-stars")
+    texts = source.where("text is not null")
+    placed, links = star_tasks(stars, texts, n, similarity)
 
     def joined(block: pa.Table) -> pa.Table:
         ids = block["doc_id"].to_numpy()
         keep = np.unique(ids, return_index=True)[1]  # a repeated row adds nothing
-        texts = block["text"].take(pa.array(keep)).to_pylist()
-        low, high, tile = (block[c].to_numpy()[keep] for c in ("low", "high", "tile"))
-        across = tile == high if low[0] != high[0] else None
-        first = link_sets([shingle_hashes(t.encode(), n) for t in texts], similarity, across)
-        return pa.table({"a": ids[keep], "b": ids[keep][first]})
-
-    links = (placed.join(source.where("text is not null"), "doc_id").groupBy("component", "low", "high")
-             .applyInArrow(joined, "a long, b long"))
+        found = [shingle_hashes(t.encode(), n) for t in block["text"].take(pa.array(keep)).to_pylist()]
+        side = block["side"].to_numpy()[keep] if block["across"][0].as_py() else None
+        return pa.table({"a": ids[keep], "b": ids[keep][link_sets(found, similarity, side)]})
+
+    links = links.unionByName(placed.join(texts, "doc_id").groupBy("leader", "low", "high")
+                              .applyInArrow(joined, "a long, b long"))
     found = components(links).select(F.col("node").alias("first"), "component")
     of_class = stored(classes.join(found, "first", "left")
                       .select(*key, F.coalesce("component", "first").alias("component")), "shingle-components")
