@@ -17,7 +17,7 @@ from pitchside.functions.positions import (
     position_codes,
 )
 from pitchside.functions.text import (
-    QUOTE_AWARE_SEPARATOR,
+    FIELD_AFTER_SEPARATOR,
     field,
     fields_outside_quotes,
     null_text,
@@ -27,7 +27,7 @@ from pitchside.functions.text import (
 
 __all__ = [
     "POSITION_SEPARATOR",
-    "QUOTE_AWARE_SEPARATOR",
+    "FIELD_AFTER_SEPARATOR",
     "codes_of_strings",
     "distinct_codes",
     "field",
