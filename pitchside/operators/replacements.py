@@ -21,9 +21,11 @@ def main_position() -> Column:
 
 def _two_lowest(offers: Column) -> Column:
     """The lowest (wage, player_id) of an array, and the lowest one of another player, if any."""
-    lowest = F.array_min(offers)
-    other = F.array_min(F.filter(offers, lambda o: o["player_id"] != F.array_min(offers)["player_id"]))
-    return F.filter(F.array(lowest, other), lambda o: o.isNotNull())
+    # Arrays of one element name a value, so it is computed once per row and not once per use.
+    def with_other(all_offers: Column) -> Column:
+        return F.transform(F.array(F.array_min(all_offers)), lambda low: F.array_compact(F.array(
+            low, F.array_min(F.filter(all_offers, lambda o: o["player_id"] != low["player_id"])))))[0]
+    return F.transform(F.array(offers), with_other)[0]
 
 
 def cheaper_replacements(players: DataFrame) -> DataFrame:
