@@ -263,10 +263,15 @@ def similar_documents(docs: DataFrame, n: int = 5, similarity: tuple[int, int] =
 
     # A representative per class, gathered around the first one with the same content in a bin.
     distinct = sets.join(classes.select(F.col("first").alias("doc_id"), *key), ["doc_id", *key], "left_semi")
-    bins = distinct.select("doc_id", "n_shingles", F.explode("bins").alias("bin"))
-    shared = stored(bins.groupBy("bin").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
-                    .where("leader <> last").drop("last"), "shared-bins")
-    stars = stored(bins.join(shared, "bin").select("leader", "doc_id", "n_shingles").distinct(), "shingle-stars")
+    bins = distinct.select("doc_id", F.explode("bins").alias("bin"))
+    shared = stored(bins.groupBy("bin").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"),
+                                            F.count(F.lit(1)).alias("n")).where("leader <> last"), "shared-bins")
+    # The ends are known; only content that more sets have is looked up again.
+    ends = shared.select("leader", F.explode(F.array("leader", "last")).alias("doc_id"))
+    between = bins.join(shared.where("n > 2").select("bin", "leader"), "bin").select("leader", "doc_id")
+    sizes = distinct.select("doc_id", "n_shingles").distinct()
+    stars = stored(ends.unionByName(between).distinct().join(sizes, "doc_id").select("leader", "doc_id", "n_shingles"),
+                   "shingle-stars")
     texts = source.where("text is not null")
     placed, links = star_tasks(stars, texts, n, similarity)
 
