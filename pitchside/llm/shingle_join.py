@@ -216,7 +216,9 @@ def star_tasks(stars: DataFrame, texts: DataFrame, n: int, similarity: tuple[int
             yield pa.RecordBatch.from_arrays([leaders, ids], names=["a", "b"]).filter(pa.array(near, pa.bool_()))
 
     first = texts.join(large, texts["doc_id"] == large["leader"], "left_semi").dropDuplicates(["doc_id"]).toDF("leader", "leader_text")
-    near = stored(stars.join(large, "leader", "left_semi").join(texts, "doc_id").join(stored(first, "leader-texts"), "leader")
+    # Written first, so that Spark knows how few they are and leaves the texts where they are.
+    followers = stored(stars.join(large, "leader", "left_semi"), "large-star-members")
+    near = stored(followers.join(texts, "doc_id").join(stored(first, "leader-texts"), "leader")
                   .select("leader", "doc_id", "text", "leader_text").mapInArrow(near_leader, "a long, b long"), "leader-links")
 
     settled = near.select(F.col("a").alias("leader"), F.col("b").alias("doc_id"), F.lit(True).alias("settled")).distinct()
@@ -268,7 +270,8 @@ def similar_documents(docs: DataFrame, n: int = 5, similarity: tuple[int, int] =
                                             F.count(F.lit(1)).alias("n")).where("leader <> last"), "shared-bins")
     # The ends are known; only content that more sets have is looked up again.
     ends = shared.select("leader", F.explode(F.array("leader", "last")).alias("doc_id"))
-    between = bins.join(shared.where("n > 2").select("bin", "leader"), "bin").select("leader", "doc_id")
+    common = stored(shared.where("n > 2").select("bin", "leader"), "common-bins")
+    between = bins.join(common, "bin").select("leader", "doc_id")
     sizes = distinct.select("doc_id", "n_shingles").distinct()
     stars = stored(ends.unionByName(between).distinct().join(sizes, "doc_id").select("leader", "doc_id", "n_shingles"),
                    "shingle-stars")
