@@ -36,7 +36,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pitchside.operators.changes import ROSTER_COLUMNS, change_order, utc_day
 from pitchside.plans.feed import LATEST_CTE, ROSTER_COLUMNS_SQL
 from pitchside.schemas import UPDATE_SCHEMA, UPDATE_VALUE_COLUMNS
-from pitchside.sources.sinks import read_result
+from pitchside.streaming.feed_table import merge_files, read_if_present, read_log, table_rows
 
 # SQL (DuckDB) stating the final results, over the stored feed.
 CURRENT_ROSTER_SQL = f"""WITH {LATEST_CTE}
@@ -99,15 +99,17 @@ def _newest_snapshot(spark: SparkSession, log_path: str) -> tuple[DataFrame | No
     return snapshots.where(F.col("through") == through).drop("through"), int(through)
 
 
-def log_rows(spark: SparkSession, log_path: str, upto: int | None = None) -> DataFrame:
+def log_rows(spark: SparkSession, log_path: str, upto: int | None = None,
+             schema: T.StructType | None = None) -> DataFrame:
     """The rows that make up a batch log's current state.
 
     The newest snapshot (its rows tagged with the batch it covers) plus the
     logged batches after it; both reads are pruned by partition, so the cost
     follows the changes since the last compaction, not the whole history.
-    ``upto`` ignores batches after that id.
+    ``upto`` ignores batches after that id. With the ``schema`` of the logged rows,
+    a log that no batch has written to yet has no rows; without it, reading one fails.
     """
-    log = spark.read.parquet(log_path)
+    log = spark.read.parquet(log_path) if schema is None else read_log(spark, log_path, schema)
     if upto is not None:
         log = log.where(F.col("batch_id") <= upto)
     snapshot, through = _newest_snapshot(spark, log_path)
@@ -128,9 +130,10 @@ def _sum_of(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in values])
 
 
-def read_latest(spark: SparkSession, log_path: str, keys: Sequence[str]) -> DataFrame:
+def read_latest(spark: SparkSession, log_path: str, keys: Sequence[str],
+                schema: T.StructType | None = None) -> DataFrame:
     """The latest logged row of every key: the current state of a batch-log table."""
-    return _latest_of(log_rows(spark, log_path), keys)
+    return _latest_of(log_rows(spark, log_path, schema=schema), keys)
 
 
 def compact_log(spark: SparkSession, log_path: str, keys: Sequence[str], combine: str = "latest") -> int | None:
@@ -169,33 +172,34 @@ def accept_new(batch: DataFrame, batch_id: int, table_path: str) -> DataFrame:
     spark = batch.sparkSession
     new = batch.dropDuplicates(["update_id"]).withColumn("ingest_day", utc_day("ingested_at"))
     days = [r[0] for r in new.select("ingest_day").distinct().collect()]  # as many as days in one batch
-    seen = _read_log(spark, table_path, new.schema).where(
+    seen = table_rows(spark, table_path, new.schema).where(
         (F.col("batch_id") < batch_id) & F.col("ingest_day").isin(days))
     new = new.join(seen.select("ingest_day", "update_id"), ["ingest_day", "update_id"], "left_anti")
     append_batch(new.select(*batch.columns, "ingest_day"), batch_id, table_path, "ingest_day")
-    return _read_log(spark, table_path, new.schema).where(F.col("batch_id") == batch_id).select(batch.columns)
-
-
-def _read_log(spark: SparkSession, log_path: str, schema: T.StructType) -> DataFrame:
-    """A batch log with the columns of ``schema`` and ``batch_id``; no rows if nothing was logged yet."""
-    full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
-    try:
-        return spark.read.schema(full).parquet(log_path)
-    except AnalysisException:
-        return spark.createDataFrame([], full)
+    return read_log(spark, table_path, new.schema).where(F.col("batch_id") == batch_id).select(batch.columns)
 
 
 def ingest_feed(spark: SparkSession, source_path: str, table_path: str, checkpoint_path: str,
-                max_files_per_trigger: int | None = None) -> DataFrame:
+                max_files_per_trigger: int | None = None, merge_every: int | None = None) -> DataFrame:
     """Append the feed to a table exactly once per update_id; returns the table.
 
     The result does not depend on how the feed is cut into micro-batches or on
-    restarts, see :func:`accept_new`.
+    restarts, see :func:`accept_new`. With ``merge_every`` the table's small files
+    are merged after every so many batches and at the end, see
+    :func:`~pitchside.streaming.feed_table.merge_files`.
     """
     feed = read_feed(spark, source_path, max_files_per_trigger)
-    _run(feed.writeStream.foreachBatch(lambda batch, batch_id: accept_new(batch, batch_id, table_path) and None),
-         checkpoint_path)
-    return _read_log(spark, table_path, feed.schema).select(feed.columns)
+    stored_schema = T.StructType([*feed.schema.fields, T.StructField("ingest_day", T.DateType())])
+
+    def accept(batch: DataFrame, batch_id: int) -> None:
+        if merge_every and batch_id and batch_id % merge_every == 0:
+            merge_files(spark, table_path, stored_schema, before=batch_id)
+        accept_new(batch, batch_id, table_path)
+
+    _run(feed.writeStream.foreachBatch(accept), checkpoint_path)
+    if merge_every:
+        merge_files(spark, table_path, stored_schema)
+    return table_rows(spark, table_path, stored_schema).select(feed.columns)
 
 
 # ---------------------------------------------------------------------------
@@ -228,7 +232,8 @@ def upsert_roster(spark: SparkSession, source_path: str, log_path: str, checkpoi
 
 def current_roster(spark: SparkSession, log_path: str) -> DataFrame:
     """Players whose latest change is an upsert, with that change's values and time."""
-    latest = read_latest(spark, log_path, ["player_id"])
+    logged = T.StructType([UPDATE_SCHEMA[c] for c in ["player_id", "op", "updated_at", "update_id", *UPDATE_VALUE_COLUMNS]])
+    latest = read_latest(spark, log_path, ["player_id"], logged)
     return latest.where(F.col("op") == "upsert").select(*ROSTER_COLUMNS, "updated_at")
 
 
@@ -300,7 +305,8 @@ def track_league_wages(spark: SparkSession, source_path: str, log_path: str, che
 
 def league_wages(spark: SparkSession, log_path: str) -> DataFrame:
     """Current per-league figures: the sum of every logged delta."""
-    totals = _sum_of(log_rows(spark, log_path), ["league_id"])
+    logged = T.StructType.fromDDL(LEAGUE_DELTA_SCHEMA)
+    totals = _sum_of(log_rows(spark, log_path, schema=logged), ["league_id"])
     return totals.where(F.col("players") > 0).select(
         "league_id", F.col("players").cast("bigint").alias("players"),
         F.try_divide(F.col("wage_total"), F.col("wage_count")).alias("avg_wage_eur"))
@@ -338,7 +344,7 @@ def window_counts(spark: SparkSession, source_path: str, log_path: str, checkpoi
 
     _run(feed.writeStream.foreachBatch(write), checkpoint_path)
     schema = hourly(spark.createDataFrame([], feed.schema)).schema
-    return _sum_of(_read_log(spark, log_path, schema), keys)
+    return _sum_of(read_log(spark, log_path, schema), keys)
 
 
 def closed_window_counts(spark: SparkSession, source_path: str, table_path: str, checkpoint_path: str,
@@ -351,7 +357,7 @@ def closed_window_counts(spark: SparkSession, source_path: str, table_path: str,
     counts = _hourly(read_feed(spark, source_path, max_files_per_trigger), delay)
     _run(counts.writeStream.format("parquet").outputMode("append").option("path", table_path),
          checkpoint_path)
-    return read_result(spark, table_path)
+    return read_if_present(spark, table_path, counts.schema)
 
 
 def distinct_players_per_day(spark: SparkSession, source_path: str, log_path: str, checkpoint_path: str,
@@ -366,4 +372,4 @@ def distinct_players_per_day(spark: SparkSession, source_path: str, log_path: st
                .agg(F.approx_count_distinct("player_id", rsd).cast("double").alias("approx_players")))
     _run(per_day.writeStream.outputMode("update").foreachBatch(_log_writer(log_path)),
          checkpoint_path)
-    return read_latest(spark, log_path, ["day"])
+    return read_latest(spark, log_path, ["day"], per_day.schema)
