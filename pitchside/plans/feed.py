@@ -93,8 +93,8 @@ def merged_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def roster_merge(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
-    """Merge the feed into the roster and save it, replacing the earlier version."""
-    path = output_path or work_dir(spark, ROSTER_FOLDER)
+    """Merge the feed into the roster and save it: in place of what ``output_path`` holds, else in a new folder."""
+    path = output_path or work_dir(spark, ROSTER_FOLDER, fresh=True)
     write_result(merged_roster(spark, tables_dir), path)
     return read_result(spark, path)
 
@@ -126,5 +126,5 @@ def merged_wage_report(spark: SparkSession, tables_dir: str, roster_path: str |
     report uses the roster twice (league eligibility, then the groups), and
     reading a written table keeps the merge from being computed twice.
     """
-    merged = roster_merge(spark, tables_dir, roster_path or work_dir(spark, REPORT_ROSTER_FOLDER))
+    merged = roster_merge(spark, tables_dir, roster_path or work_dir(spark, REPORT_ROSTER_FOLDER, fresh=True))
     return reports.wage_report(merged, table(spark, tables_dir, "leagues"))

@@ -17,6 +17,7 @@ from pitchside.plans.reports import with_league_lookup
 from pitchside.plans.roster import ELIGIBLE_CTE
 from pitchside.plans.sketches import QUANTILE_ACCURACY
 from pitchside.sources.tables import table
+from pitchside.sources.workspace import stored
 
 
 def league_tier_wages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,9 +46,10 @@ def position_wage_premium(spark: SparkSession, tables_dir: str) -> DataFrame:
     league average. A row listing a code twice counts once.
     """
     players = eligible_players(table(spark, tables_dir, "players"))
-    league_means = (players.groupBy("league_id")
-                    .agg(F.sum("wage_eur").alias("wage_total"), F.count("wage_eur").alias("wage_count"))
-                    .select("league_id", mean("wage_total", "wage_count").alias("league_mean")))
+    # Written first, so Spark knows that one row per league is small and leaves the players where they are.
+    league_means = stored(players.groupBy("league_id")
+                          .agg(F.sum("wage_eur").alias("wage_total"), F.count("wage_eur").alias("wage_count"))
+                          .select("league_id", mean("wage_total", "wage_count").alias("league_mean")), "league-means")
     rows = (players.where(F.col("wage_eur").isNotNull() & F.col("player_positions").isNotNull())
             .join(league_means, "league_id")
             .select("wage_eur", F.try_divide("wage_eur", "league_mean").alias("ratio"),

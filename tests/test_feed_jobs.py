@@ -37,3 +37,10 @@ def test_merging_twice_changes_nothing(spark, sf001):
     once = changes.merge_roster(players, updates)
     twice = changes.merge_roster(once, updates)
     assert sorted(map(tuple, once.collect()), key=repr) == sorted(map(tuple, twice.collect()), key=repr)
+
+
+def test_an_earlier_merged_roster_stays_readable(spark, sf0001, odd):
+    first = feed.roster_merge(spark, odd)
+    rows = first.count()
+    feed.roster_merge(spark, sf0001)
+    assert len(first.collect()) == rows

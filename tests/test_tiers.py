@@ -25,6 +25,17 @@ def test_position_wage_premium_on_odd_tables(spark, odd, duck_odd):
     assert_same_rows(tiers.position_wage_premium(spark, odd), duck_odd, tiers.POSITION_WAGE_PREMIUM_SQL)
 
 
+def test_position_wage_premium_leaves_players_where_they_are(spark, sf001):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "64kb")  # more than the leagues take, less than the players
+    try:
+        plan = tiers.position_wage_premium(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning(league_id" not in plan
+
+
 def test_league_tier_wages(spark, sf001, duck_sf001):
     out = tiers.league_tier_wages(spark, sf001)
     assert_same_rows(out.drop("median_wage"), duck_sf001, TIER_EXACT_SQL)
