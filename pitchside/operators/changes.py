@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from pitchside.operators.ranking import full_rank
 from pitchside.schemas import UPDATE_VALUE_COLUMNS
+from pitchside.sources.workspace import stored
 
 ROSTER_COLUMNS = ["player_id", *UPDATE_VALUE_COLUMNS]
 
@@ -48,9 +49,13 @@ def merge_roster(players: DataFrame, updates: DataFrame) -> DataFrame:
     exactly one row with its values; a deleted player has none. Applying the
     same feed twice gives the same roster.
     """
-    latest = latest_changes(updates)
-    untouched = (players.select(*ROSTER_COLUMNS)
-                 .join(latest.select("player_id"), "player_id", "left_anti"))
+    # Written once, since both halves of the result need it.
+    latest = stored(latest_changes(updates), "latest-changes")
+    roster = players.select(*ROSTER_COLUMNS)
+    # Rows without an id match no change; kept out of the join, they do not meet in one task.
+    untouched = (roster.where(F.col("player_id").isNotNull())
+                 .join(latest.select("player_id"), "player_id", "left_anti")
+                 .unionByName(roster.where(F.col("player_id").isNull())))
     upserted = latest.where(F.col("op") == "upsert").select(*ROSTER_COLUMNS)
     return untouched.unionByName(upserted)
 
