@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchside.llm.components import components
+from pitchside.llm.hashes import BASE, LETTERS, mix
 from pitchside.sources.workspace import stored
 
 #: Ratio of set sizes that share a number of bins.
@@ -38,25 +39,14 @@ GROUP_SETS = 32
 #: n-grams of a star, about, that one task holds.
 TILE_SHINGLES = 500_000
 
-_BASE = 0x9E3779B97F4A7C15
 _ALL = (1 << 64) - 1
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
-    """Spreads 64-bit values over all bits."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
-_LETTERS = _mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
-
-
 @lru_cache(maxsize=2)
 def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse in 64 bits, for texts of up to 2**bits bytes."""
     tables = []
-    for base in (_BASE, pow(_BASE, -1, _ALL + 1)):
+    for base in (BASE, pow(BASE, -1, _ALL + 1)):
         powers = np.full(1 << bits, base, np.uint64)
         powers[0] = 1
         tables.append(np.multiply.accumulate(powers))
@@ -71,7 +61,7 @@ def shingle_hashes(text: bytes, n: int) -> np.ndarray:
     raw = np.frombuffer(text, np.uint8)
     powers, inverse = _powers(max(16, len(raw).bit_length()))
     sums = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum(_LETTERS[raw] * powers[:len(raw)], out=sums[1:])
+    np.cumsum(LETTERS[raw] * powers[:len(raw)], out=sums[1:])
     gaps = np.flatnonzero(raw == 32)
     starts, ends = np.concatenate([[0], gaps + 1]), np.concatenate([gaps, [len(raw)]])
     if len(starts) >= n:
@@ -79,7 +69,7 @@ def shingle_hashes(text: bytes, n: int) -> np.ndarray:
     else:
         starts, ends = starts[:1], ends[-1:]
     # Equal substrings have equal sums once shifted back to the start.
-    return np.unique(_mix((sums[ends] - sums[starts]) * inverse[starts]))
+    return np.unique(mix((sums[ends] - sums[starts]) * inverse[starts]))
 
 
 @lru_cache(maxsize=1024)
@@ -117,15 +107,15 @@ def bin_contents(shingles: np.ndarray, similarity: tuple[int, int]) -> np.ndarra
         if k > level and size * whole < SIZE_STEP**k * part * (1 - 1e-9):
             continue
         differ, bins = _bins(k, similarity)
-        where = (_mix(shingles + np.uint64(k + 1)) % np.uint64(bins)).astype(np.int64)
+        where = (mix(shingles + np.uint64(k + 1)) % np.uint64(bins)).astype(np.int64)
         order = np.argsort(where, kind="stable")
         first = np.flatnonzero(np.r_[True, np.diff(where[order]) != 0])
         filled = where[order][first]
-        content = np.add.reduceat(_mix(shingles[order] ^ np.uint64(_BASE)), first)
+        content = np.add.reduceat(mix(shingles[order] ^ np.uint64(BASE)), first)
         if len(first) <= differ:
             empty = np.setdiff1d(np.arange(bins), filled)
             filled, content = np.r_[filled, empty], np.r_[content, np.zeros(len(empty), np.uint64)]
-        found.append(_mix(content ^ _mix((filled + (k << 40)).astype(np.uint64))))
+        found.append(mix(content ^ mix((filled + (k << 40)).astype(np.uint64))))
     return np.concatenate(found)
 
 
@@ -185,7 +175,7 @@ def _set_rows(batches: Iterator[pa.RecordBatch], n: int, similarity: tuple[int,
                 shingles = shingle_hashes((text or "").encode(), n)
                 sizes.append(len(shingles))
                 prints.append((int(shingles.sum(dtype=np.uint64).view(np.int64)),
-                               int(np.bitwise_xor.reduce(_mix(shingles)).view(np.int64)) if len(shingles) else 0))
+                               int(np.bitwise_xor.reduce(mix(shingles)).view(np.int64)) if len(shingles) else 0))
                 bins.append(bin_contents(shingles, similarity).view(np.int64))
             offsets = np.concatenate([[0], np.cumsum([len(b) for b in bins])]).astype(np.int32)
             yield pa.RecordBatch.from_arrays([

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from pitchside.llm.line_dedup import repeated_lines, without_repeated_lines
+from pitchside.llm.line_dedup import cut_lines, repeated_lines, sharing_lines, without_repeated_lines
 
 
 def grams(line: str, n: int) -> frozenset:
@@ -72,3 +72,20 @@ def test_short_lines_repeat_the_same_words(spark):
             (4, "Contents\none two")]
     got = repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
     assert {r.doc_id: r.repeated for r in got} == {2: [0, 2], 3: [0], 4: [0, 1]}
+
+
+def test_only_numbers_are_shuffled_once_to_find_shared_ngrams(spark):
+    docs = spark.createDataFrame([(1, "a b c d e f")], "doc_id long, text string")
+    plan = sharing_lines(docs, 5, (4, 5))._jdf.queryExecution().executedPlan().toString()
+    assert [line for line in plan.split("\n") if "Exchange" in line and "hashpartitioning" in line and "gram" in line]
+    assert plan.count("Exchange") == 1
+
+
+def test_lines_of_many_texts_at_once():
+    texts = ["one two three\n\n four five six seven  eight nine", None, "", "\n \t\nthree\r", "one  two\tthree", "a b a b a b a b a b"]
+    lines = cut_lines([t and t.encode() for t in texts], 5)
+    assert lines.text.tolist() == [0, 0, 3, 4, 5] and lines.number.tolist() == [0, 2, 2, 0, 0]
+    assert lines.size.tolist() == [1, 2, 1, 1, 2]
+    assert lines.key[0] == lines.key[3] and len(set(lines.key.tolist())) == 4
+    assert [x.strip() for x in lines.content.to_pylist()] == [
+        "one two three", "four five six seven  eight nine", "three", "one  two\tthree", "a b a b a b a b a b"]
