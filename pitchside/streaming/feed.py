@@ -24,14 +24,12 @@ player, one distinct-count sketch per day, one counter per open window.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pitchside.operators.changes import ROSTER_COLUMNS, change_order, utc_day
 from pitchside.plans.feed import LATEST_CTE, ROSTER_COLUMNS_SQL
@@ -241,65 +239,55 @@ def current_roster(spark: SparkSession, log_path: str) -> DataFrame:
 # League wages
 
 LEAGUE_DELTA_SCHEMA = "league_id int, players long, wage_total long, wage_count long"
-PLAYER_STATE_SCHEMA = ("updated_at timestamp, update_id long, upsert boolean, league_id int, "
-                       "wage_eur long")
-
-
-def _league_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Retract a player's old league contribution and add the new one when it changes.
-
-    The player's rows of the micro-batch arrive as Arrow batches; only the
-    running latest change is kept, so a player with very many changes costs
-    one batch of memory, not all of its rows.
-    """
-    best = None
-    for pdf in batches:
-        top = pdf.sort_values(["updated_at", "update_id"]).iloc[-1]
-        if best is None or (top["updated_at"], top["update_id"]) > (best["updated_at"], best["update_id"]):
-            best = top
-    if best is None:
-        return
-    old = state.get if state.exists else None
-    if old is not None and (old[0], old[1]) >= (best["updated_at"], best["update_id"]):
-        return
-    out = []
-    if old is not None and old[2] and old[3] is not None:
-        out.append((old[3], -1, -(old[4] or 0), -(0 if old[4] is None else 1)))
-    upsert = best["op"] == "upsert"
-    league = None if pd.isna(best["league_id"]) else int(best["league_id"])
-    wage = None if pd.isna(best["wage_eur"]) else int(best["wage_eur"])
-    if upsert and league is not None:
-        out.append((league, 1, wage or 0, 0 if wage is None else 1))
-    state.update((best["updated_at"], int(best["update_id"]), upsert, league, wage))
-    if out:
-        yield pd.DataFrame(out, columns=["league_id", "players", "wage_total", "wage_count"])
-
-
-def _sum_deltas(log_path: str) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        per_league = batch.groupBy("league_id").agg(
-            F.sum("players").alias("players"), F.sum("wage_total").alias("wage_total"),
-            F.sum("wage_count").alias("wage_count"))
-        append_batch(per_league, batch_id, log_path)
-    return write
+# A player's latest change and, prefixed with old_, the one it replaced.
+PLAYER_STATE_SCHEMA = ("player_id long, updated_at timestamp, update_id long, op string, league_id int, wage_eur long, "
+                       "old_op string, old_league_id int, old_wage_eur long")
+
+
+def moved_players(batch: DataFrame, seen: DataFrame) -> DataFrame:
+    """Players whose latest change is in ``batch`` and newer than the one in ``seen``, with both (``PLAYER_STATE_SCHEMA``)."""
+    record = F.struct("updated_at", "update_id", "op", "league_id", "wage_eur")
+    rows = batch.withColumn("seen", F.lit(False)).unionByName(seen.select(*batch.columns, F.lit(True).alias("seen")))
+    latest = rows.groupBy("player_id").agg(
+        F.max_by(record, change_order()).alias("new"),
+        F.max_by(record, F.when(F.col("seen"), change_order())).alias("old"))
+    newer = F.struct("new.updated_at", "new.update_id") > F.struct("old.updated_at", "old.update_id")
+    return latest.where(F.col("old").isNull() | newer).select(
+        "player_id", "new.*", *[F.col(f"old.{c}").alias(f"old_{c}") for c in ("op", "league_id", "wage_eur")])
+
+
+def league_deltas(moved: DataFrame) -> DataFrame:
+    """What :func:`moved_players` add to their new leagues' figures and take from their old ones'."""
+    def part(prefix: str, sign: int) -> Column:
+        op, league, wage = (F.col(prefix + c) for c in ("op", "league_id", "wage_eur"))
+        counts = op.eqNullSafe("upsert") & league.isNotNull()
+        return F.when(counts, F.struct(
+            league.alias("league_id"), F.lit(sign).cast("long").alias("players"), (F.coalesce(wage, F.lit(0)) * sign).alias("wage_total"),
+            (wage.isNotNull().cast("long") * sign).alias("wage_count")))
+    deltas = moved.select(F.explode(F.array(part("", 1), part("old_", -1))).alias("d")).where("d IS NOT NULL").select("d.*")
+    return _sum_of(deltas, ["league_id"])
 
 
 def track_league_wages(spark: SparkSession, source_path: str, log_path: str, checkpoint_path: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-league headcount and mean wage of the current roster, kept up to date.
 
-    A stateful operator per player remembers the player's latest change and
-    emits, when it changes, a retraction of the old league's figures and an
-    addition to the new one; each micro-batch logs its per-league sums of
-    these deltas, and the table is their total.
+    A log beside the table remembers every player's latest change. When a micro-batch
+    brings a newer one, the old league's figures are retracted and the new one's
+    added; each micro-batch logs its per-league sums of
+    these deltas, and the table is their total. A replayed batch replaces its own part of both logs.
     """
     feed = read_feed(spark, source_path, max_files_per_trigger).select(
         "player_id", "update_id", "op", "updated_at", "league_id", "wage_eur")
-    deltas = feed.groupBy("player_id").applyInPandasWithState(
-        _league_deltas, LEAGUE_DELTA_SCHEMA, PLAYER_STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout)
-    _run(deltas.writeStream.outputMode("append").foreachBatch(_sum_deltas(log_path)),
-         checkpoint_path)
+    players_path, state = f"{log_path.rstrip('/')}-players", T.StructType.fromDDL(PLAYER_STATE_SCHEMA)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        seen = log_rows(batch.sparkSession, players_path, upto=batch_id - 1, schema=state)
+        append_batch(moved_players(batch, seen), batch_id, players_path)
+        moved = read_log(batch.sparkSession, players_path, state).where(F.col("batch_id") == batch_id)
+        append_batch(league_deltas(moved), batch_id, log_path)
+
+    _run(feed.writeStream.foreachBatch(write), checkpoint_path)
     return league_wages(spark, log_path)
 
 

@@ -65,3 +65,18 @@ def test_league_wages_follow_moves_and_deletes(spark, tmp_path):
                                        max_files_per_trigger=1)
     got = {r["league_id"]: (r["players"], r["avg_wage_eur"]) for r in wages.collect()}
     assert got == {1: (2, 235.0), 2: (1, 200.0)}
+
+
+def test_league_figures_follow_only_newer_changes(spark):
+    """Made-up changes: a move, an older one read late, a copy, a delete and players without an id."""
+    columns = "player_id long, update_id long, op string, updated_at timestamp, league_id int, wage_eur long"
+    at = [T0 + dt.timedelta(hours=h) for h in range(4)]
+    first = spark.createDataFrame([(1, 1, "upsert", at[1], 7, 100), (1, 1, "upsert", at[1], 7, 100), (2, 2, "upsert", at[1], 7, None),
+                                   (None, 3, "upsert", at[1], 7, 5)], columns)
+    nothing = spark.createDataFrame([], streams.PLAYER_STATE_SCHEMA)
+    state = streams.moved_players(first, nothing)
+    assert [tuple(r) for r in streams.league_deltas(state).collect()] == [(7, 3, 105, 2)]
+    second = spark.createDataFrame([(1, 4, "upsert", at[2], 8, 120), (2, 5, "upsert", at[0], 9, 1), (None, 6, "delete", at[3], None, None)],
+                                   columns)
+    moved = streams.moved_players(second, state)
+    assert sorted(map(tuple, streams.league_deltas(moved).collect())) == [(7, -2, -105, -2), (8, 1, 120, 1)]
