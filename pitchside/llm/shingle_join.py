@@ -20,6 +20,7 @@ link are settled and dealt over tasks; only the others travel to all of them.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -38,6 +39,10 @@ SIZE_STEP = 1.5
 GROUP_SETS = 32
 #: n-grams of a star, about, that one task holds.
 TILE_SHINGLES = 500_000
+#: Sets whose bins are packed together.
+PACKED_SETS = 2048
+#: n-grams, about, of the sets' bins that one task looks through at a time; they have fewer bins.
+PART_SHINGLES = 1_000_000
 
 _ALL = (1 << 64) - 1
 
@@ -167,22 +172,103 @@ def link_sets(sets: list[np.ndarray], similarity: tuple[int, int], tile: np.ndar
     return parent
 
 
-def _set_rows(batches: Iterator[pa.RecordBatch], n: int, similarity: tuple[int, int]) -> Iterator[pa.RecordBatch]:
+def _set_rows(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, 256):
-            ids, sizes, prints, bins = batch.column(0)[at:at + 256], [], [], []
+            ids, sizes, prints = batch.column(0)[at:at + 256], [], []
             for text in batch.column(1)[at:at + 256].to_pylist():
                 shingles = shingle_hashes((text or "").encode(), n)
                 sizes.append(len(shingles))
                 prints.append((int(shingles.sum(dtype=np.uint64).view(np.int64)),
                                int(np.bitwise_xor.reduce(mix(shingles)).view(np.int64)) if len(shingles) else 0))
-                bins.append(bin_contents(shingles, similarity).view(np.int64))
-            offsets = np.concatenate([[0], np.cumsum([len(b) for b in bins])]).astype(np.int32)
             yield pa.RecordBatch.from_arrays([
                 ids, pa.array(sizes, pa.int64()), pa.array([p[0] for p in prints], pa.int64()),
-                pa.array([p[1] for p in prints], pa.int64()),
-                pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(bins)))],
-                names=["doc_id", "n_shingles", "sum", "mixed", "bins"])
+                pa.array([p[1] for p in prints], pa.int64())], names=["doc_id", "n_shingles", "sum", "mixed"])
+
+
+def pack_bins(bins: np.ndarray, ids: np.ndarray) -> tuple[bytes, bytes]:
+    """Bins cut to their upper 40 bits, and the steps between their ids byte by byte, which compress well."""
+    steps = np.diff(ids, prepend=np.int64(0)).view(np.uint8).reshape(-1, 8)
+    return bins.view(np.uint8).reshape(-1, 8)[:, 3:].tobytes(), steps.T.tobytes()
+
+
+def unpack_bins(bins: bytes, ids: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """What :func:`pack_bins` was given, but for the lower bits of the bins."""
+    steps = np.ascontiguousarray(np.frombuffer(ids, np.uint8).reshape(8, -1).T)
+    whole = np.zeros(steps.shape, np.uint8)
+    whole[:, 3:] = np.frombuffer(bins, np.uint8).reshape(-1, 5)
+    return whole.view(np.uint64)[:, 0], np.cumsum(steps.view(np.int64)[:, 0])
+
+
+def _bin_rows(batches: Iterator[pa.RecordBatch], n: int, similarity: tuple[int, int], parts: int) -> Iterator[pa.RecordBatch]:
+    """The bins of many sets at a time, a row for each of ``parts``; of equal sets among them, those of the first."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, PACKED_SETS):
+            ids = batch.column(0)[at:at + PACKED_SETS].to_numpy()
+            seen, owners, bins = set(), [], []
+            for own, text in zip(ids, batch.column(1)[at:at + PACKED_SETS]):
+                shingles = shingle_hashes(text.as_py().encode(), n)
+                content = hashlib.sha256(shingles).digest()
+                if len(shingles) and content not in seen:
+                    seen.add(content)
+                    bins.append(bin_contents(shingles, similarity))
+                    owners.append(np.full(len(bins[-1]), own))
+            if not bins:
+                continue
+            flat, owner = np.concatenate(bins), np.concatenate(owners)
+            part = (flat % np.uint64(parts)).astype(np.int64)
+            order = np.argsort(part, kind="stable")
+            flat, owner, edges = flat[order], owner[order], np.searchsorted(part[order], np.arange(parts + 1))
+            filled = np.flatnonzero(np.diff(edges))
+            packed = [pack_bins(flat[edges[k]:edges[k + 1]], owner[edges[k]:edges[k + 1]]) for k in filled]
+            yield pa.RecordBatch.from_arrays([
+                pa.array(filled, pa.int64()), pa.array(np.full(len(filled), ids.min()), pa.int64()),
+                pa.array([p[0] for p in packed], pa.binary()), pa.array([p[1] for p in packed], pa.binary())],
+                names=["part", "lowest", "bins", "ids"])
+
+
+def _leader_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sets that share a bin with an earlier one, beside the first that has it, from rows ordered by part.
+
+    Of the bins met before only the first owner is held, however many sets share one.
+    """
+    none = (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+    current, known, waiting, held = None, none, [], 0
+
+    def settle() -> pa.RecordBatch:
+        nonlocal known, waiting, held
+        bins, ids = (np.concatenate(x) for x in zip(known, *waiting))
+        order = np.argsort(bins, kind="stable")
+        bins, ids = bins[order], ids[order]
+        first = np.r_[True, bins[1:] != bins[:-1]]
+        leaders = ids[first][np.cumsum(first) - 1]
+        known, waiting, held = (bins[first], ids[first]), [], 0
+        apart = leaders != ids
+        pairs = pa.table({"leader": leaders[apart], "doc_id": ids[apart]}).group_by(["leader", "doc_id"]).aggregate([])
+        return pa.RecordBatch.from_arrays([pairs[c].combine_chunks() for c in ("leader", "doc_id")], names=["leader", "doc_id"])
+
+    for batch in batches:
+        for part, bins, ids in zip(batch.column("part").to_pylist(), batch.column("bins"), batch.column("ids")):
+            if waiting and (part != current or held > PART_SHINGLES):
+                yield settle()
+            if part != current:
+                current, known = part, none
+            waiting.append(unpack_bins(bins.as_py(), ids.as_py()))
+            held += len(waiting[-1][0])
+    if waiting:
+        yield settle()
+
+
+def shared_bins(texts: DataFrame, n: int, similarity: tuple[int, int], parts: int) -> DataFrame:
+    """Sets that have a bin in common with an earlier one, as ``leader, doc_id``; equal sets may be left out.
+
+    The bins of all sets are far more data than the texts' ids, so they are shuffled
+    once, packed, and never stored.
+    """
+    return (texts.mapInArrow(lambda batches: _bin_rows(batches, n, similarity, parts),
+                             "part long, lowest long, bins binary, ids binary")
+            .repartition(parts, "part").sortWithinPartitions("part", "lowest")
+            .mapInArrow(_leader_rows, "leader long, doc_id long").distinct())
 
 
 def star_tasks(stars: DataFrame, texts: DataFrame, n: int, similarity: tuple[int, int]) -> tuple[DataFrame, DataFrame]:
@@ -246,26 +332,22 @@ def similar_documents(docs: DataFrame, n: int = 5, similarity: tuple[int, int] =
     """
     part, whole = similarity
     source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    sets = stored(source.mapInArrow(lambda batches: _set_rows(batches, n, similarity),
-                                    "doc_id long, n_shingles long, sum long, mixed long, bins array<long>"),
-                  "shingle-sets")
+    sets = stored(source.mapInArrow(lambda batches: _set_rows(batches, n),
+                                    "doc_id long, n_shingles long, sum long, mixed long"), "shingle-sets")
     key = ["n_shingles", "sum", "mixed"]
     classes = stored(sets.where("n_shingles > 0 and doc_id is not null").groupBy(*key)
                      .agg(F.min("doc_id").alias("first")), "shingle-classes")
 
     # A representative per class, gathered around the first one with the same content in a bin.
-    distinct = sets.join(classes.select(F.col("first").alias("doc_id"), *key), ["doc_id", *key], "left_semi")
-    bins = distinct.select("doc_id", F.explode("bins").alias("bin"))
-    shared = stored(bins.groupBy("bin").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"),
-                                            F.count(F.lit(1)).alias("n")).where("leader <> last"), "shared-bins")
-    # The ends are known; only content that more sets have is looked up again.
-    ends = shared.select("leader", F.explode(F.array("leader", "last")).alias("doc_id"))
-    common = stored(shared.where("n > 2").select("bin", "leader"), "common-bins")
-    between = bins.join(common, "bin").select("leader", "doc_id")
-    sizes = distinct.select("doc_id", "n_shingles").distinct()
-    stars = stored(ends.unionByName(between).distinct().join(sizes, "doc_id").select("leader", "doc_id", "n_shingles"),
-                   "shingle-stars")
     texts = source.where("text is not null")
+    shingles = classes.agg(F.sum("n_shingles")).first()[0] or 0
+    pairs = shared_bins(texts.where("doc_id is not null"), n, similarity, 1 + shingles // PART_SHINGLES)
+    firsts = sets.join(classes, key).select("doc_id", "first", "n_shingles").distinct()
+    found = (stored(pairs, "shared-bins").join(firsts.toDF("leader", "a", "a_size"), "leader")
+             .join(firsts.toDF("doc_id", "b", "b_size"), "doc_id").where("a <> b"))
+    members = F.array(*[F.struct(F.col("a").alias("leader"), F.col(c).alias("doc_id"), F.col(f"{c}_size").alias("n_shingles"))
+                        for c in ("a", "b")])
+    stars = stored(found.select(F.explode(members).alias("m")).select("m.*").distinct(), "shingle-stars")
     placed, links = star_tasks(stars, texts, n, similarity)
 
     def joined(block: pa.Table) -> pa.Table:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
 import random
+from urllib.parse import unquote, urlparse
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pitchside.llm import shingle_join
@@ -103,3 +106,30 @@ def test_odd_rows(spark):
             (None, "a b c d e f", "x", 1, 1, 1), (4, "q " * 5000, "x", 1, 1, 1)]
     got = sorted(map(tuple, similar_documents(spark.createDataFrame(rows, schema)).collect()), key=str)
     assert got == sorted([(3, 2, 2), (3, 2, 2), (2, 2, 2), (None, 2, 2), (4, 1, 4)], key=str)
+
+
+def test_what_is_stored_stays_far_below_the_texts(spark, monkeypatch):
+    rng = random.Random(3)  # texts of words made up for the test
+    rows = [(i, " ".join(f"w{rng.randrange(10**6)}" for _ in range(400))) for i in range(1500)]
+    store, sizes = shingle_join.stored, []
+
+    def measured(df, name):
+        kept = store(df, name)
+        sizes.extend(os.path.getsize(unquote(urlparse(file).path)) for file in kept.inputFiles())
+        return kept
+    monkeypatch.setattr(shingle_join, "stored", measured)
+    found = similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.component_id) for r in found} == {(i, i) for i, _ in rows}
+    assert sum(sizes) < sum(len(text) for _, text in rows) / 10
+
+
+def test_sets_gather_around_the_first_owner_of_a_bin_however_few_are_held(monkeypatch):
+    high = np.uint64(1 << 40)
+    rows = [(0, [5, 7], [90, 90]), (0, [7, 8], [12, 13]), (0, [5, 8], [14, 14]), (1, [5, 6], [15, 16]), (1, [6], [17])]
+    packed = [shingle_join.pack_bins(np.array(bins, np.uint64) * high, np.array(ids)) for _, bins, ids in rows]
+    batch = pa.RecordBatch.from_arrays(
+        [pa.array([r[0] for r in rows]), pa.array([p[0] for p in packed]), pa.array([p[1] for p in packed])], ["part", "bins", "ids"])
+    for held in (0, 100):
+        monkeypatch.setattr(shingle_join, "PART_SHINGLES", held)
+        found = pa.Table.from_batches(shingle_join._leader_rows([batch])).to_pylist()
+        assert {(r["leader"], r["doc_id"]) for r in found} == {(90, 12), (90, 14), (13, 14), (16, 17)}
