@@ -76,7 +76,8 @@ def club_wage_bridge(opening: DataFrame, closing: DataFrame) -> DataFrame:
     Missing wages count as 0. ``closing = opening + arrivals - departures + pay_changes``, but for those rows.
     """
     def wages(roster: DataFrame, name: str) -> DataFrame:
-        known = roster.where("player_id IS NOT NULL").distinct()
+        # Dealt by player first: a scanning task would hold all distinct rows of its file.
+        known = roster.where("player_id IS NOT NULL").repartition("player_id").distinct()
         rows = known.unionByName(roster.where("player_id IS NULL")).where("club_team_id IS NOT NULL")
         return rows.groupBy("club_team_id", "player_id").agg(
             F.coalesce(F.sum("wage_eur"), F.lit(0)).alias(name)).withColumn(f"in_{name}", F.lit(True))

@@ -48,3 +48,10 @@ def test_a_player_does_not_replace_itself(spark):
     players = spark.createDataFrame(rows, "player_id long, player_positions string, overall int, age int, wage_eur long")
     got = {(r.player_id, r.wage_eur): r.replacement_id for r in cheaper_replacements(players).collect()}
     assert got == {(1, 900): 3, (1, 500): None, (2, 600): None, (3, 500): None, (4, 1): None}
+
+
+def test_bridge_deals_rows_by_player_before_it_drops_equal_ones(spark):
+    roster = spark.createDataFrame([(1, 5, 10), (1, 5, 10), (None, 5, 3)], "player_id long, club_team_id long, wage_eur long")
+    bridge = wage_history.club_wage_bridge(roster, roster)
+    assert [tuple(r) for r in bridge.collect()] == [(5, 13, 0, 0, 0, 13)]
+    assert bridge._jdf.queryExecution().sparkPlan().toString().count("REPARTITION_BY_COL") == 2
