@@ -11,14 +11,16 @@ is the one that merging would give: a piece weighs nothing after one that mergin
 leaves apart from it, and infinity otherwise. Encodings chain by such pairs, so
 one path of finite weight remains.
 
-No piece goes on past the end of a word, so words are composed one by one and
-their paths are remembered.
+No piece goes on past the end of a word, nor, in most models, from a letter to the
+punctuation after it. So the parts between are composed one by one and their
+paths are remembered.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import string
 import struct
 from collections.abc import Iterator
 from functools import cached_property
@@ -28,8 +30,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 SPACE = "▁"
-#: Words and pairs of pieces that a Python worker remembers.
-REMEMBERED = 120_000
+#: Words, and pairs of pieces, after which a Python worker forgets those not met since as many before.
+REMEMBERED = 160_000
 #: Rows that are encoded at once.
 ROWS = 500
 
@@ -101,6 +103,7 @@ class PieceTransducer:
                 self.reach[piece[:4]] = max(len(piece), self.reach.get(piece[:4], 4))
         self.words: dict[str, bytes] = {}
         self.pairs: dict[tuple[str, str], bool] = {}
+        self.older_words, self.older_pairs = self.words, self.pairs
 
     def __reduce__(self):
         return PieceTransducer, (self.model,)
@@ -110,13 +113,23 @@ class PieceTransducer:
         """Parts of a normalised text that no piece crosses."""
         used = set("".join(self.ids))
         breaks = "".join(c for c in "\n\t\r" if c not in used)
+        before = {a for piece in self.ids for a, b in zip(piece, piece[1:]) if b in string.punctuation and a.isalnum()}
         single = f"[{re.escape(breaks)}]|" if breaks else ""
         if any(SPACE in piece.lstrip(SPACE) for piece in self.ids):
             return re.compile(f"{single}[^{re.escape(breaks)}]+" if breaks else "(?s:.+)")
-        return re.compile(f"{single}{SPACE}+[^{SPACE}{re.escape(breaks)}]*|[^{SPACE}{re.escape(breaks)}]+")
+        # A letter that no piece has before punctuation ends a part there.
+        letter, mark = rf"[^\W_{re.escape(''.join(sorted(before)))}]", f"[{re.escape(string.punctuation)}]"
+        rest = f"[^{SPACE}{re.escape(breaks + string.punctuation)}]"
+        return re.compile(f"{single}(?:{SPACE}+|{mark}+|(?={rest})){rest}*(?:(?<!{letter}){mark}+{rest}*)*")
 
     def apart(self, left: str, right: str) -> bool:
         """Whether merging the best-scored neighbours again and again leaves two pieces as they are."""
+        if len(self.pairs) >= REMEMBERED:
+            self.older_pairs, self.pairs = self.pairs, {}
+        known = self.older_pairs.get((left, right))
+        if known is not None:
+            self.pairs[left, right] = known
+            return known
         symbols = list(left + right)
         while len(symbols) > 1:
             scores = [self.scores.get(a + b, -np.inf) for a, b in zip(symbols, symbols[1:])]
@@ -125,8 +138,6 @@ class PieceTransducer:
                 break
             at = scores.index(best)
             symbols[at:at + 2] = [symbols[at] + symbols[at + 1]]
-        if len(self.pairs) >= REMEMBERED:
-            self.pairs.clear()
         self.pairs[left, right] = symbols == [left, right]
         return self.pairs[left, right]
 
@@ -142,7 +153,9 @@ class PieceTransducer:
         ids, known, reach, path, dead = self.ids, self.pairs.get, self.reach.get, [], set()
         at, size, last, whole = 0, self.longest, "", len(text)
         while at < whole:
-            for end in range(min(at + size, at + reach(text[at:at + 4], 3), whole), at, -1):
+            longest = reach(text[at:at + 4], 3)
+            end = at + (longest if longest < size else size)
+            for end in range(end if end < whole else whole, at, -1):
                 piece = text[at:end]
                 if (piece in ids or end == at + 1) and end not in dead:
                     fits = known((last, piece)) if last else True
@@ -175,6 +188,12 @@ class PieceTransducer:
 
     def encode_word(self, word: str) -> bytes:
         """Ids of a segment as 32-bit numbers."""
+        if len(self.words) >= REMEMBERED:
+            self.older_words, self.words = self.words, {}
+        known = self.words.get(word) or self.older_words.get(word)
+        if known:
+            self.words[word] = known
+            return known
         path = self.shortest_path(word)
         ids = [self.ids.get(piece) for piece in path]
         if None in ids:
@@ -183,8 +202,6 @@ class PieceTransducer:
                 codes = [self.ids[piece]] if piece in self.ids else [self.bytes[b] for b in piece.encode()]
                 ids += codes if min(codes) >= 0 else [self.unknown]
         encoded = struct.pack(f"<{len(ids)}i", *ids)
-        if len(self.words) >= REMEMBERED:
-            self.words.clear()
         self.words[word] = encoded
         return encoded
 

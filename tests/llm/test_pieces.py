@@ -9,6 +9,7 @@ import struct
 import pytest
 import sentencepiece
 
+from pitchside.llm import pieces
 from pitchside.llm.pieces import SPACE, PieceTransducer, encoded_documents, load_transducer
 
 ODD = ["", " ", "  ", "a", " a  b ", "a\nb\r\n\tc", "é中😀x", "<s>x</s><0x0A>", "ﬁ\xa0x", "a\x00b", "é ñ", "   \n   x",
@@ -80,3 +81,18 @@ def test_odd_rows(spark, machine):
     assert (got[1].token_ids, got[1].n_tokens, got[1].round_trip) == (None, 0, True)
     assert (got[None].token_ids, got[None].n_tokens) == ([], 0)
     assert got[2].n_tokens == 2 and got[3].n_tokens == 40001 and all(r.round_trip for r in got.values())
+
+
+def test_a_word_is_remembered_without_the_punctuation_after_it(machine):
+    text = f"{SPACE}the,{SPACE}the.{SPACE}(the){SPACE}a-b"
+    assert machine.segments.findall(text) == [f"{SPACE}the", ",", f"{SPACE}the", ".", f"{SPACE}(the", ")", f"{SPACE}a", "-b"]
+
+
+def test_words_in_use_stay_remembered(monkeypatch):
+    monkeypatch.setattr(pieces, "REMEMBERED", 50)
+    machine, searched = load_transducer(), []
+    search = machine.shortest_path
+    monkeypatch.setattr(machine, "shortest_path", lambda word: searched.append(word) or search(word))
+    for i in range(500):
+        machine.encode(f"often x{i}")
+    assert searched.count(f"{SPACE}often") == 1 and len(machine.words) + len(machine.older_words) <= 100
