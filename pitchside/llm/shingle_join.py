@@ -25,12 +25,14 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchside.llm.components import components
 from pitchside.llm.hashes import BASE, LETTERS, mix
+from pitchside.llm.line_dedup import is_marked, marked
 from pitchside.sources.workspace import stored
 
 #: Ratio of set sizes that share a number of bins.
@@ -271,6 +273,19 @@ def shared_bins(texts: DataFrame, n: int, similarity: tuple[int, int], parts: in
             .mapInArrow(_leader_rows, "leader long, doc_id long").distinct())
 
 
+def texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose ``doc_id`` is in ``members``, and a few others.
+
+    Joins would shuffle every text to find those; the ids are looked up in a fixed number of bits instead.
+    """
+    marks = marked(members.select(F.xxhash64("doc_id")))
+
+    @F.pandas_udf("boolean")
+    def wanted(ids: pd.Series) -> pd.Series:
+        return pd.Series(is_marked(marks, ids.to_numpy()))
+    return texts.where(wanted(F.xxhash64("doc_id")))
+
+
 def star_tasks(stars: DataFrame, texts: DataFrame, n: int, similarity: tuple[int, int]) -> tuple[DataFrame, DataFrame]:
     """Where the sets of every star are compared, and the links with leaders that are known before.
 
@@ -348,6 +363,7 @@ def similar_documents(docs: DataFrame, n: int = 5, similarity: tuple[int, int] =
     members = F.array(*[F.struct(F.col("a").alias("leader"), F.col(c).alias("doc_id"), F.col(f"{c}_size").alias("n_shingles"))
                         for c in ("a", "b")])
     stars = stored(found.select(F.explode(members).alias("m")).select("m.*").distinct(), "shingle-stars")
+    texts = texts_of(stars, texts)
     placed, links = star_tasks(stars, texts, n, similarity)
 
     def joined(block: pa.Table) -> pa.Table:

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from pitchside.llm import shingle_join
-from pitchside.llm.shingle_join import bin_contents, link_sets, shingle_hashes, similar_documents
+from pitchside.llm.shingle_join import bin_contents, link_sets, shingle_hashes, similar_documents, texts_of
 
 
 def word_sets(text: str | None, n: int) -> frozenset:
@@ -133,3 +133,11 @@ def test_sets_gather_around_the_first_owner_of_a_bin_however_few_are_held(monkey
         monkeypatch.setattr(shingle_join, "PART_SHINGLES", held)
         found = pa.Table.from_batches(shingle_join._leader_rows([batch])).to_pylist()
         assert {(r["leader"], r["doc_id"]) for r in found} == {(90, 12), (90, 14), (13, 14), (16, 17)}
+
+
+def test_only_texts_of_gathered_sets_are_joined(spark):
+    texts = spark.range(2000).selectExpr("id * 8589934592 as doc_id", "'a' as text")
+    members = texts.where("doc_id % 5 = 0").select("doc_id")
+    wanted = {r[0] for r in members.collect()}
+    kept = {r["doc_id"] for r in texts_of(members, texts).collect()}
+    assert wanted <= kept and len(kept) < len(wanted) + 20
