@@ -153,13 +153,8 @@ def count_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 [pa.array([language] * len(strings)), pa.array(strings), pa.array(number)], names=["lang", "string", "n"])
 
 
-def learn_trees(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> ContextTrees:
-    """Trees from rows of ``doc_id, lang, text``.
-
-    Learning is bounded: each language takes the ``documents`` rows whose ids
-    hash lowest. Bytes are counted by tasks; only counts of distinct strings of
-    four bytes reach the driver. Rows without a language or text are left out.
-    """
+def training_rows(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> DataFrame:
+    """``lang`` and ``text`` of the ``documents`` rows of each language whose ids hash lowest."""
     by_hash = [F.xxhash64("doc_id"), F.col("doc_id")]
     # The lowest of every part of a language come first, so that no task reads a whole language.
     of_part = Window.partitionBy("lang", F.pmod(by_hash[0], F.lit(PARTS))).orderBy(*by_hash)
@@ -168,9 +163,18 @@ def learn_trees(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> Con
     chosen = usable.select("doc_id", "lang")
     for rows in (of_part, lowest):
         chosen = chosen.withColumn("_place", F.row_number().over(rows)).where(F.col("_place") <= documents)
-    chosen = chosen.select("doc_id", "lang")
-    rows = usable.join(chosen, ["doc_id", "lang"], "left_semi").select("lang", "text")
-    counts = (rows.mapInArrow(count_strings, "lang string, string long, n long")
+    # These few ids go to the texts; a join by shuffling would move every text of the corpus.
+    chosen = F.broadcast(chosen.select("doc_id", "lang"))
+    return usable.join(chosen, ["doc_id", "lang"], "left_semi").select("lang", "text")
+
+
+def learn_trees(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> ContextTrees:
+    """Trees from rows of ``doc_id, lang, text``.
+
+    Learning is bounded, see :func:`training_rows`. Bytes are counted by tasks; only counts of
+    distinct strings of four bytes reach the driver. Rows without a language or text are left out.
+    """
+    counts = (training_rows(labelled, documents).mapInArrow(count_strings, "lang string, string long, n long")
               .groupBy("lang", "string").agg(F.sum("n").alias("n")).toPandas())
     return fit_trees({language: (rows["string"].to_numpy(np.int64), rows["n"].to_numpy(np.float64))
                       for language, rows in counts.groupby("lang")})

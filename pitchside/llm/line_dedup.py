@@ -35,7 +35,7 @@ RARITY_BINS = 1 << 16
 #: Bits that mark the lines and n-grams worth a closer look; with more of them than that, others pass as well.
 MARK_BITS = 1 << 26
 #: Bytes of text, about, that a task cuts into lines at once.
-PART_BYTES = 1 << 20
+PART_BYTES = 1 << 18
 
 #: Values of the bytes in words; those between words count nothing.
 _IN_WORDS = LETTERS.copy()

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pitchside.llm.language_id import SYMBOLS, fit_trees, learn_trees, predict_languages
+from pitchside.llm.language_id import SYMBOLS, fit_trees, learn_trees, predict_languages, training_rows
 
 
 def strings(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -68,3 +68,16 @@ def test_odd_rows(spark):
     assert got.limit(0).count() == 0
     nothing = learn_trees(learned.limit(0))
     assert {r.lang_pred for r in predict_languages(df, nothing).collect()} == {"und"}
+
+
+def test_training_rows_are_found_without_shuffling_the_texts(spark):
+    docs = spark.range(300).selectExpr("id as doc_id", "if(id % 2 = 0, 'x', 'y') as lang", "concat('text ', id) as text")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the tables were large
+    try:
+        rows = training_rows(docs, 20)
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert Counter(r["lang"] for r in rows.collect()) == {"x": 20, "y": 20}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
