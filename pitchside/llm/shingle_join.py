@@ -7,7 +7,7 @@ Jaccard similarity. The join finds all links without comparing all pairs:
 2. The n-grams of a set are dealt by hash into more bins than two linked sets
    can differ in, so linked sets agree in the whole content of at least one bin.
    All sets with a bin's content gather around the first of them, their leader,
-   so two linked sets meet in at least one such star.
+   so two linked sets meet in at least one such star. Stars that lie within another are left out.
 3. Inside a star the sets are cut into small groups of similar ones. A matrix
    holds the union of n-grams of each group. The overlap of a set with a union
    bounds its overlap with every member, and only groups that reach the
@@ -286,6 +286,19 @@ def texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
     return texts.where(wanted(F.xxhash64("doc_id")))
 
 
+def widest_stars(stars: DataFrame) -> DataFrame:
+    """``stars`` without those whose sets all lie in one star of an earlier leader too, where they are compared anyway.
+
+    Near copies share many bins, and the first set that has a bin is not always the same. Of the stars
+    that a leader lies in, only the one with the earliest leader is looked at, so the joins grow with the rows.
+    """
+    earliest = stars.where("leader < doc_id").groupBy(F.col("doc_id").alias("leader")).agg(F.min("leader").alias("earlier"))
+    wide = stars.select(F.col("leader").alias("earlier"), "doc_id", F.lit(True).alias("there"))
+    inner = (stars.join(earliest, "leader").join(wide, ["earlier", "doc_id"], "left")
+             .groupBy("leader").agg(F.count_if(F.col("there").isNull()).alias("outside")).where("outside = 0"))
+    return stars.join(inner, "leader", "left_anti")
+
+
 def star_tasks(stars: DataFrame, texts: DataFrame, n: int, similarity: tuple[int, int]) -> tuple[DataFrame, DataFrame]:
     """Where the sets of every star are compared, and the links with leaders that are known before.
 
@@ -363,6 +376,7 @@ def similar_documents(docs: DataFrame, n: int = 5, similarity: tuple[int, int] =
     members = F.array(*[F.struct(F.col("a").alias("leader"), F.col(c).alias("doc_id"), F.col(f"{c}_size").alias("n_shingles"))
                         for c in ("a", "b")])
     stars = stored(found.select(F.explode(members).alias("m")).select("m.*").distinct(), "shingle-stars")
+    stars = stored(widest_stars(stars), "widest-stars")
     texts = texts_of(stars, texts)
     placed, links = star_tasks(stars, texts, n, similarity)
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from pitchside.llm import shingle_join
-from pitchside.llm.shingle_join import bin_contents, link_sets, shingle_hashes, similar_documents, texts_of
+from pitchside.llm.shingle_join import bin_contents, link_sets, shingle_hashes, similar_documents, texts_of, widest_stars
 
 
 def word_sets(text: str | None, n: int) -> frozenset:
@@ -141,3 +141,29 @@ def test_only_texts_of_gathered_sets_are_joined(spark):
     wanted = {r[0] for r in members.collect()}
     kept = {r["doc_id"] for r in texts_of(members, texts).collect()}
     assert wanted <= kept and len(kept) < len(wanted) + 20
+
+
+def test_stars_within_a_star_are_left_out(spark):
+    """3 and 4 lie within 1, the latter through 3; 5 has a set that 1 lacks, and 7 has no earlier leader."""
+    stars = {1: [3, 4, 5, 6], 3: [4, 6], 4: [6], 5: [6, 8], 7: [8]}
+    rows = [(leader, i, 10) for leader, others in stars.items() for i in [leader, *others]]
+    found = widest_stars(spark.createDataFrame(rows, "leader long, doc_id long, n_shingles long")).collect()
+    assert sorted(map(tuple, found)) == [r for r in sorted(rows) if r[0] in (1, 5, 7)]
+
+
+def test_near_copies_of_one_text_are_compared_in_one_star(spark, monkeypatch):
+    words, rows = [f"w{i}" for i in range(300)], []
+    for i in range(24):  # texts made up for the test: two copies at a time share a changed word
+        at = 9 * (i // 2 + 1)
+        rows.append((i, " ".join([*words[:at], f"x{at}", *words[at + 1:], f"y{i}"])))
+    store, compared = shingle_join.stored, []
+
+    def counted(df, name):
+        kept = store(df, name)
+        if name == "star-tasks":
+            compared.append(kept.count())
+        return kept
+    monkeypatch.setattr(shingle_join, "stored", counted)
+    found = similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), 3, (9, 10)).collect()
+    assert {r.component_id for r in found} == {0}
+    assert compared == [len(rows)]
