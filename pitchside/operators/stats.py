result_table_replace: gather positions for the ranked groups only

Symptom: shuffled data grew faster than the roster, from 64 MB on 1.7 million players to 1,214 MB on 16.7 million.
Evidence: lists of positions of all groups made up most of the shuffle and about three quarters of the CPU time of the group sums, though the report shows at most 9 groups. Once the league table is too large to broadcast, all eligible players were shuffled to look up league names (657 MB of the 1,214).
Fix: wage_report can rank groups first, look up names for the sums of leagues instead of for players, and read the players once more for the positions of the ranked groups (reread=True, for stored tables). Other reports keep the single reading.
Effect: at 1 GB of input CPU 703 -> 630 s, shuffle 0.40 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 1.64 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 621 -> 621 MB; at 6 GB of input CPU 2846 -> 2078 s, shuffle 2.20 -> 1.30 GB, spill 25.58 -> 21.84 GB, read 9.31 -> 9.86 GB, longest task 40 -> 36 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 690 -> 593 s, shuffle 0.38 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.62 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 621 -> 621 MB.

@@ -34,6 +34,12 @@ def measure_columns(with_positions: bool = False) -> list[Column]:
     return cols
 
 
+def merged_measures() -> list[Column]:
+    """The measures of :func:`measure_columns`, without positions, of groups that are put together."""
+    return [F.sum(c).alias(c) for c in ("value_total", "wage_total", "wage_count", "age_total", "age_count",
+                                        "id_count", "row_count")]
+
+
 def mean(total: str, count: str) -> Column:
     """Unrounded mean from an exact total and count; null when the count is 0."""
     return F.try_divide(F.col(total), F.col(count))

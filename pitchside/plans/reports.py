@@ -25,6 +25,10 @@ Plan: one semi join for eligibility, one left join to the league table
 (small and measured by Spark, so broadcast when under the threshold), one
 ``groupingSets`` aggregation over the three groupings, and a window top-k
 with a partial per-task limit. No Python runs in the plan.
+
+Position lists take most of the time and of the shuffled bytes of that aggregation. Where
+the players are a stored table, ``reread=True`` ranks the groups without them, and reads
+the players once more for the positions of the few ranked groups.
 """
 
 from __future__ import annotations
@@ -38,7 +42,8 @@ from pitchside.functions.numbers import money, rounded_ratio
 from pitchside.functions.positions import codes_of_strings
 from pitchside.operators.eligibility import MIN_CLUBS, MIN_PLAYERS, eligible_players
 from pitchside.operators.ranking import top_k, wage_order
-from pitchside.operators.stats import category_summaries, mean, measure_columns
+from pitchside.operators.stats import category_summaries, mean, measure_columns, merged_measures
+from pitchside.sources.workspace import stored
 
 STYLES = ("tokens", "raw", "numeric")
 CATEGORIES = ("club", "league", "nationality")
@@ -78,15 +83,52 @@ def group_measures(eligible: DataFrame, leagues: DataFrame | None,
     needs_league = "league" in categories
     base = with_league_lookup(eligible, leagues) if needs_league else eligible
     summaries = category_summaries(base, _groupings(categories), with_positions=True)
+    return _named(summaries, categories).withColumn("wage_mean", mean("wage_total", "wage_count"))
+
+
+def _named(summaries: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """Groups with their ``name``, without those of unknown leagues."""
     name = None
     for c in categories:
         key = F.col(CATEGORY_KEYS[c])
         name = (F.when(F.col("category") == c, key) if name is None
                 else name.when(F.col("category") == c, key))
     summaries = summaries.withColumn("name", name)
-    if needs_league:
+    if "league" in categories:
         summaries = summaries.where((F.col("category") != "league") | F.col("league_known"))
-    return summaries.withColumn("wage_mean", mean("wage_total", "wage_count"))
+    return summaries
+
+
+def _repeats_ids(leagues: DataFrame) -> bool:
+    """Whether a league id has several rows; its players then count once for each."""
+    ids = leagues.where(F.col("league_id").isNotNull()).groupBy(F.col("league_id").cast("int").alias("id"))
+    return not ids.count().where("count > 1").isEmpty()
+
+
+def ranked_measures(eligible: DataFrame, leagues: DataFrame, k: int) -> DataFrame:
+    """The rows of :func:`group_measures` that are among the ``k`` best-paid of their category.
+
+    Leagues are summed up by id and named afterwards, so that the league table, however
+    long, is never joined to the players. ``eligible`` is read twice; league ids must be unique.
+    """
+    groups = category_summaries(eligible, _groupings(CATEGORIES) | {"league": ["league_id"]})
+    measures = (_named(with_league_lookup(groups, leagues), CATEGORIES).groupBy("category", "name")
+                .agg(*merged_measures()).withColumn("wage_mean", mean("wage_total", "wage_count")))
+    best = stored(top_k(measures, k, wage_order("wage_mean", "name")).drop("rank"), "ranked-groups")
+
+    # What the players of a ranked group have in common: a name, or one of the league ids of that name.
+    ids = leagues.where(F.col("league_id").isNotNull()).select(
+        F.lit("league").alias("of"), F.col("league_name"), F.col("league_id").cast("int").cast("string").alias("id"))
+    wanted = stored(best.join(ids, (F.col("category") == F.col("of")) & F.col("name").eqNullSafe(F.col("league_name")), "left")
+                    .select("category", "name", F.when(F.col("category") == "league", F.col("id")).otherwise(F.col("name")).alias("key")),
+                    "ranked-keys")
+    keys = CATEGORY_KEYS | {"league": "league_id"}
+    players = eligible.select("player_positions", F.inline(F.array(*[
+        F.struct(F.lit(c).alias("in"), F.col(key).cast("string").alias("value")) for c, key in keys.items()])))
+    positions = (players.join(wanted, (F.col("in") == F.col("category")) & F.col("value").eqNullSafe(F.col("key")))
+                 .groupBy(F.col("category").alias("in"), F.col("name").alias("value"))
+                 .agg(F.collect_set("player_positions").alias("position_strings")))
+    return best.join(positions, (F.col("category") == F.col("in")) & F.col("name").eqNullSafe(F.col("value"))).drop("in", "value")
 
 
 def _styled(style: str) -> list[Column]:
@@ -132,13 +174,21 @@ def rank_and_format(measures: DataFrame, style: str, k: int,
 
 def wage_report(players: DataFrame, leagues: DataFrame | None, style: str = "tokens", k: int = 3,
                 categories: Sequence[str] = CATEGORIES, min_players: int = MIN_PLAYERS,
-                min_clubs: int = MIN_CLUBS) -> DataFrame:
-    """The leaderboard report of eligible players in one of the :data:`STYLES`."""
+                min_clubs: int = MIN_CLUBS, reread: bool = False) -> DataFrame:
+    """The leaderboard report of eligible players in one of the :data:`STYLES`.
+
+    With ``reread`` the players are read once more, for the positions of the ranked groups only. That is
+    cheaper for a stored table, but not for players that are parsed from text or computed. It has no
+    effect on reports of some categories only.
+    """
     if style not in STYLES:
         raise ValueError(f"unknown report style {style!r}")
     rule = "rows" if style == "numeric" else "ids"
     eligible = eligible_players(players, min_players, min_clubs, rule)
-    measures = group_measures(eligible, leagues, categories)
+    if reread and set(categories) == set(CATEGORIES) and not _repeats_ids(leagues):
+        measures = ranked_measures(eligible, leagues, k)
+    else:
+        measures = group_measures(eligible, leagues, categories)
     return rank_and_format(measures, style, k, categories)
 
 

@@ -86,6 +86,31 @@ def test_numeric_report_counts_null_club_and_rounds_half_even(edge_tables):
     assert n2[2] == 10000000 and n2[4] == 24
 
 
+def test_players_read_again_give_the_same_report(edge_tables):
+    """Also with groups without a name, and with league rows that come twice, whose players count twice."""
+    players, leagues = edge_tables
+    unnamed = players.replace({"C110": None, "N2": None}, subset=["club_name", "nationality_name"])
+    nameless = leagues.replace({"Delta": None}, subset=["league_name"])
+    for people, table in ((unnamed, nameless), (players.union(players), leagues), (players.limit(0), leagues),
+                          (players, leagues.union(leagues.where("league_id < 3")))):
+        assert rows(reports.wage_report(people, table, "raw", reread=True)) == rows(reports.wage_report(people, table, "raw"))
+
+
+def test_positions_are_gathered_for_ranked_groups_only(edge_tables, monkeypatch):
+    players, leagues = edge_tables
+    store, kept = reports.stored, {}
+
+    def noted(df, name):
+        kept[name] = store(df, name)
+        return kept[name]
+    monkeypatch.setattr(reports, "stored", noted)
+    reports.wage_report(players, leagues, style="raw", k=2, reread=True).collect()
+    assert "position_strings" not in kept["ranked-groups"].columns
+    assert sorted(map(tuple, kept["ranked-keys"].collect())) == [
+        ("club", "C110", "C110"), ("club", "C610", "C610"), ("league", "Alpha", "1"), ("league", "Alpha", "2"),
+        ("league", "Delta", "5"), ("nationality", "N2", "N2"), ("nationality", "N4", "N4")]
+
+
 def test_union_of_single_categories_equals_report(edge_tables):
     players, leagues = edge_tables
     parts = []
